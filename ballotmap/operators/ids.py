@@ -78,3 +78,24 @@ def extend_ids(
     fresh = candidates.select(key).join(existing.select(key), on=key, how="left_anti")
     numbered = dense_ids(fresh, key, id_col=id_col, start=int(top) + 1)
     return existing.select(key, id_col).unionByName(numbered.select(key, id_col))
+
+
+def number_places_incrementally(batches: list[DataFrame], key: str = "place_key", id_col: str = "location_id") -> DataFrame:
+    """Number the places of successive batches: known places keep their ids, new ones get the next ids.
+
+    Each batch holds rows with a ``key`` column; returns one row per non-null key
+    with its id and ``first_batch``, the 1-based batch that first held it.
+    """
+    ids = None
+    seen = None
+    for number, batch in enumerate(batches, start=1):
+        places = batch.select(key).where(F.col(key).isNotNull()).distinct()
+        if ids is None:
+            ids = dense_ids(places, key, id_col=id_col).select(key, id_col)
+            seen = ids.select(key).withColumn("first_batch", F.lit(number))
+        else:
+            before = ids
+            ids = freeze(extend_ids(before, places, key, id_col))
+            fresh = ids.join(before.select(key), on=key, how="left_anti").select(key).withColumn("first_batch", F.lit(number))
+            seen = seen.unionByName(fresh)
+    return ids.join(seen, on=key, how="inner").select(key, id_col, F.col("first_batch").cast("int"))

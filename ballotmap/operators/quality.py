@@ -98,8 +98,8 @@ def address_spelling_variants(votes: DataFrame) -> DataFrame:
 def location_key_collisions(votes: DataFrame) -> DataFrame:
     """Place keys produced by two or more different (name, address) pairs."""
     pairs = (
-        votes.groupBy(PLACE_NAME, ADDRESS)
-        .agg()
+        votes.select(PLACE_NAME, ADDRESS)
+        .distinct()
         .withColumn(PLACE_KEY, location_key(PLACE_NAME, ADDRESS))
         .where(F.col(PLACE_KEY).isNotNull())
     )
@@ -116,7 +116,7 @@ def duplicate_return_rows(votes: DataFrame) -> DataFrame:
     repeats = whole.groupBy(MUNICIPALITY).agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("_distinct")
     )
-    counts = votes.groupBy(MUNICIPALITY, *RETURN_KEY, COUNT).agg()
+    counts = votes.select(MUNICIPALITY, *RETURN_KEY, COUNT).distinct()
     corrected = (
         counts.groupBy(MUNICIPALITY, *RETURN_KEY)
         .agg(F.count(F.lit(1)).alias("values"))

@@ -668,3 +668,18 @@ def sampled_place_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ballotmap.operators.approx import sampled_place_totals
 
     return sampled_place_totals(tables.section_votes(spark, data_dir), fraction=0.1, seed=11)
+
+
+def projected_final_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runoff mayoral shares projected from the returns of the first hour, weighted by round-1 zone sizes."""
+    import datetime
+
+    from ballotmap.operators.forecast import first_return_time, projected_final_share
+
+    votes = tables.section_votes(spark, data_dir)
+    start = first_return_time(votes)
+    if start is None:
+        cutoff = datetime.datetime(1970, 1, 1)
+    else:
+        cutoff = start + datetime.timedelta(hours=1)
+    return projected_final_share(votes, cutoff)

@@ -63,3 +63,30 @@ def locate(
     raw = merge_coordinates(places, lookups)
     clean = spread_duplicates(clamp_to_bounds(raw, box), box, meters, seed)
     return Location(raw=raw, clean=clean, lookups=lookups, coverage=geocode_coverage(lookups, box))
+
+
+def resume_locate(
+    spark,
+    earlier_raw_path: str,
+    gazetteer: DataFrame,
+    out_root: str,
+    box: Box | dict | None = CITY_BOX,
+    meters: float = SPREAD_METERS,
+    seed: int = OFFSET_SEED,
+) -> Location:
+    """Restart locating from an earlier run's raw keyed JSON: only places still pending are looked up.
+
+    New raw and clean outputs go to ``out_root/raw`` and ``out_root/clean``; the
+    input is never overwritten. Running it again on its own raw output changes
+    no raw coordinate.
+    """
+    from ballotmap.sources.documents import scan_keyed_json, sink_keyed_json
+
+    box = Box.of(box)
+    if out_root.rstrip("/") == earlier_raw_path.rstrip("/"):
+        raise ValueError("the restart must not overwrite its input")
+    earlier = scan_keyed_json(spark, earlier_raw_path)
+    loc = locate(earlier, gazetteer, box, meters, seed)
+    sink_keyed_json(loc.raw, f"{out_root}/raw")
+    sink_keyed_json(loc.clean.select("location_id", "address", "name", "lat", "lon"), f"{out_root}/clean")
+    return loc
