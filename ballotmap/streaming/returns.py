@@ -147,11 +147,13 @@ def place_shares_view(table: ChangelogTable, spark: SparkSession, precision: int
         .where(F.col("_n") > 0)
         .select(PLACE_KEY, F.coalesce(F.col("_v"), F.lit(0)).cast("long").alias("total_votes_location"))
     )
-    joined = tally.join(totals, on=PLACE_KEY, how="left")
+    joined = tally.join(totals, on=PLACE_KEY, how="left").withColumn(
+        "votes", F.coalesce(F.col("votes"), F.lit(0)).cast("long")
+    )
     return joined.select(
         CANDIDATE,
         PLACE_KEY,
-        F.coalesce(F.col("votes"), F.lit(0)).cast("long").alias("votes"),
+        "votes",
         "total_votes_location",
         vote_share("votes", "total_votes_location", BALLOT, precision).alias("proportion"),
     )
