@@ -570,18 +570,17 @@ WITH sums AS (
 )
 SELECT sq_candidato, est_votes FROM sums WHERE est_votes >= 0.01 * (SELECT sum(est_votes) FROM sums)"""
 SAMPLED_PLACE_TOTALS_SQL = f"""
-WITH rows AS (
-  SELECT *, CAST(('0x' || substr(md5('11:' || concat_ws('|', cd_municipio, nr_turno, nr_zona, nr_secao) || ':section'), 1, 8)) AS BIGINT)
-            / 4294967296.0 AS u
-  FROM section_votes WHERE cd_municipio IS NOT NULL
-),
-sections AS (
-  SELECT cd_municipio, nr_turno, nr_zona, nr_secao, sum(CASE WHEN {VALID} THEN qt_votos END) AS valid
-  FROM rows WHERE u < 0.1 GROUP BY ALL
-),
-per AS (SELECT cd_municipio, count(*) AS sampled, coalesce(sum(valid), 0) AS valid FROM sections GROUP BY cd_municipio)
-SELECT m.cd_municipio, CAST(coalesce(p.sampled, 0) AS BIGINT) AS sampled, CAST(round(coalesce(p.valid, 0) / 0.1) AS BIGINT) AS est_valid
-FROM (SELECT DISTINCT cd_municipio FROM rows) m LEFT JOIN per p ON m.cd_municipio = p.cd_municipio"""
+WITH sections AS (
+  SELECT cd_municipio, nr_turno, nr_zona, nr_secao, sum(CASE WHEN {VALID} THEN qt_votos END) AS valid,
+         CAST(('0x' || substr(md5('11:' || concat_ws('|', cd_municipio, nr_turno, nr_zona, nr_secao) || ':section'), 1, 8)) AS BIGINT)
+           / 4294967296.0 < 0.1 AS sampled
+  FROM section_votes WHERE cd_municipio IS NOT NULL GROUP BY cd_municipio, nr_turno, nr_zona, nr_secao
+)
+SELECT cd_municipio, CAST(count(*) FILTER (WHERE sampled) AS BIGINT) AS sampled,
+       CAST(CASE WHEN count(*) FILTER (WHERE sampled) > 0
+                 THEN round(coalesce(sum(valid) FILTER (WHERE sampled), 0) * count(*) / count(*) FILTER (WHERE sampled))
+                 ELSE 0 END AS BIGINT) AS est_valid
+FROM sections GROUP BY cd_municipio"""
 
 # ------------------------------------------------------------------ streams (final state equals the batch result)
 
