@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.functions.text import INVALID_BALLOTS, is_valid_ballot, location_key, normalized_address, party_prefix
 from ballotmap.operators.tally import ADDRESS, BALLOT, CANDIDATE, COUNT, MUNICIPALITY, PLACE_KEY, PLACE_NAME, UNIT
+from ballotmap.session import freeze
 
 # Placeholder candidate ids of blank/spoiled votes and of party-list votes.
 PLACEHOLDER_IDS = ("-1", "-3")
@@ -111,12 +112,16 @@ RETURN_KEY = ("nr_turno", "nr_zona", "nr_secao", "ds_cargo", BALLOT)
 
 
 def duplicate_return_rows(votes: DataFrame) -> DataFrame:
-    """Per municipality: rows, exact repeats and section/office/ballot keys with corrected counts."""
-    whole = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Per municipality: rows, exact repeats and section/office/ballot keys with corrected counts.
+
+    The raw rows are shuffled once, into whole-row groups; both counts derive
+    from that much smaller table.
+    """
+    whole = freeze(votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n")))
     repeats = whole.groupBy(MUNICIPALITY).agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("_distinct")
     )
-    counts = votes.select(MUNICIPALITY, *RETURN_KEY, COUNT).distinct()
+    counts = whole.select(MUNICIPALITY, *RETURN_KEY, COUNT).distinct()
     corrected = (
         counts.groupBy(MUNICIPALITY, *RETURN_KEY)
         .agg(F.count(F.lit(1)).alias("values"))
