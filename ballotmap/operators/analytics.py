@@ -170,3 +170,25 @@ def top_candidates_by_municipality(votes: DataFrame, registry: DataFrame, k: int
     return top.join(names, on=[MUNICIPALITY, CANDIDATE], how="left").select(
         MUNICIPALITY, F.col("rank").cast("int"), CANDIDATE, "votes", "ballot_name"
     )
+
+
+def candidate_swing_by_zone(votes: DataFrame, office: str = "Prefeito", invalid: tuple[str, ...] = INVALID_BALLOTS) -> DataFrame:
+    """Each runoff finalist's share of the zone's valid vote in rounds 1 and 2, and the swing in points.
+
+    Finalists are candidate ids with round-2 votes in their municipality; a zone
+    without valid votes in a round has a null share for it.
+    """
+    rows = votes.where((F.col(OFFICE) == office) & F.col(MUNICIPALITY).isNotNull() & is_valid_ballot(BALLOT, invalid))
+    zone_key = [MUNICIPALITY, "nr_zona"]
+    per_candidate = rows.groupBy(*zone_key, CANDIDATE).agg(
+        sum_or_zero(F.when(F.col("nr_turno") == 1, F.col(COUNT))).alias("_v1"),
+        sum_or_zero(F.when(F.col("nr_turno") == 2, F.col(COUNT))).alias("_v2"),
+    )
+    zone_totals = per_candidate.groupBy(*zone_key).agg(F.sum("_v1").alias("_t1"), F.sum("_v2").alias("_t2"))
+    finalists = rows.where(F.col("nr_turno") == 2).select(MUNICIPALITY, CANDIDATE).distinct()
+    joined = per_candidate.join(finalists, on=[MUNICIPALITY, CANDIDATE], how="left_semi").join(zone_totals, on=zone_key)
+    share1 = F.try_divide(F.col("_v1").cast("double"), F.col("_t1").cast("double")) * F.lit(100.0)
+    share2 = F.try_divide(F.col("_v2").cast("double"), F.col("_t2").cast("double")) * F.lit(100.0)
+    return joined.select(
+        MUNICIPALITY, "nr_zona", CANDIDATE, share1.alias("share_1"), share2.alias("share_2"), (share2 - share1).alias("swing")
+    )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotmap.session import freeze, shuffle_partitions
+from ballotmap.session import freeze
 
 _POSITION_BITS = 33
 
@@ -32,35 +32,30 @@ def dense_ids(
     ``df`` must hold one row per (``by``, ``key``); rows with a null key are dropped.
     """
     spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     keyed = df.where(F.col(key).isNotNull())
     order = [*by, key]
-    ranked = (
-        keyed.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    # Without an explicit count, adaptive execution may merge adjacent ranges, which keeps the order.
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    ranked = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
     ranked = freeze(ranked)
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     )
-    # One row per partition: a bounded, tiny result turned into a literal map of offsets.
+    # One row per partition: its size bounded by the partition count, so the offsets are broadcast.
     sizes = sorted((r["_part"], r["count"]) for r in ranked.groupBy("_part").count().collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for part, count in sizes:
-        offsets[part] = running
+        offsets.append((int(part), int(running)))
         running += count
-    if offsets:
-        offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-        global_index = F.element_at(offset_map, F.col("_part")) + F.col("_pos")
-    else:
-        global_index = F.col("_pos")
+    offset_table = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
+    ranked = ranked.join(F.broadcast(offset_table), on="_part", how="inner")
+    global_index = F.col("_offset") + F.col("_pos")
     ranked = ranked.withColumn("_g", global_index.cast("long"))
     if by:
         firsts = ranked.groupBy(*by).agg(F.min("_g").alias("_g0"))
         ranked = ranked.join(firsts, on=list(by), how="inner").withColumn("_g", F.col("_g") - F.col("_g0"))
     result = ranked.withColumn(id_col, (F.col("_g") + F.lit(start)).cast("long"))
-    return result.drop("_mid", "_part", "_pos", "_g", "_g0")
+    return result.drop("_mid", "_part", "_pos", "_g", "_g0", "_offset")
 
 
 def extend_ids(

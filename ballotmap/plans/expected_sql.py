@@ -593,7 +593,27 @@ SELECT cd_municipio, to_timestamp(floor(epoch(dt_carga) / 900) * 900) AS window_
        CAST(count(DISTINCT (nr_turno, nr_zona, nr_secao)) AS BIGINT) AS sections, CAST(sum(qt_votos) AS BIGINT) AS votes
 FROM section_votes GROUP BY cd_municipio, floor(epoch(dt_carga) / 900)"""
 
+CANDIDATE_SWING_BY_ZONE_SQL = f"""
+WITH rows AS (
+  SELECT * FROM section_votes WHERE ds_cargo = 'Prefeito' AND cd_municipio IS NOT NULL AND {VALID}
+),
+per AS (
+  SELECT cd_municipio, nr_zona, sq_candidato,
+         coalesce(sum(CASE WHEN nr_turno = 1 THEN qt_votos END), 0) AS v1,
+         coalesce(sum(CASE WHEN nr_turno = 2 THEN qt_votos END), 0) AS v2
+  FROM rows GROUP BY ALL
+),
+tot AS (SELECT cd_municipio, nr_zona, sum(v1) AS t1, sum(v2) AS t2 FROM per GROUP BY ALL),
+fin AS (SELECT DISTINCT cd_municipio, sq_candidato FROM rows WHERE nr_turno = 2)
+SELECT p.cd_municipio, p.nr_zona, p.sq_candidato,
+       CAST(p.v1 AS DOUBLE) / nullif(t.t1, 0) * 100 AS share_1,
+       CAST(p.v2 AS DOUBLE) / nullif(t.t2, 0) * 100 AS share_2,
+       CAST(p.v2 AS DOUBLE) / nullif(t.t2, 0) * 100 - CAST(p.v1 AS DOUBLE) / nullif(t.t1, 0) * 100 AS swing
+FROM per p JOIN fin f ON p.cd_municipio = f.cd_municipio AND p.sq_candidato = f.sq_candidato
+JOIN tot t ON p.cd_municipio = t.cd_municipio AND p.nr_zona = t.nr_zona"""
+
 ALL = {
+    "candidate_swing_by_zone": CANDIDATE_SWING_BY_ZONE_SQL,
     "valid_totals": VALID_TOTALS_SQL,
     "tally_votes": TALLY_VOTES_SQL,
     "distinct_candidates": DISTINCT_CANDIDATES_SQL,

@@ -683,3 +683,10 @@ def projected_final_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         cutoff = start + datetime.timedelta(hours=1)
     return projected_final_share(votes, cutoff)
+
+
+def candidate_swing_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runoff finalists' share of each zone's valid mayoral vote in both rounds, and the swing."""
+    from ballotmap.operators.analytics import candidate_swing_by_zone
+
+    return candidate_swing_by_zone(tables.section_votes(spark, data_dir))
