@@ -1,11 +1,14 @@
-"""Projection of final vote shares from partial returns, with zone weights learned from an earlier round.
-
-Early returns are not a random sample: whole zones report first. The
-projection is a stratified ratio estimator. Within each electoral zone, the
-candidate's share of the valid votes received so far stands for the zone's
-final share; zones are weighted by their valid-vote size in the earlier
-election (round 1 for a runoff). A zone with no returns yet takes the
-municipality's share over the zones that have reported.
+"""Projection of final vote shares from partial returns, trained on the earlier round.
+
+Early returns are not a fair sample of the electorate, and a raw partial share
+carries the noise of which sections happened to report. The projection is a
+regression estimate with the earlier round as the auxiliary variable: the
+reported share is corrected by beta times the gap between the candidate's
+round-1 share (among the finalists) over all sections and over the sections
+reported so far. beta is fitted per municipality and candidate on the reported
+sections (weighted least squares of the section's round-2 share on its round-1
+share). Where the rounds move together, beta is near 1 (a uniform swing);
+where they do not, it is near 0 and the projection falls back to the reported share.
 """
 
 from __future__ import annotations
@@ -17,13 +20,22 @@ from ballotmap.functions.text import is_valid_ballot
 from ballotmap.operators.returns import latest_returns
 from ballotmap.operators.tally import BALLOT, CANDIDATE, COUNT, MUNICIPALITY, OFFICE
 
-ZONE = (MUNICIPALITY, "nr_zona")
+SECTION = (MUNICIPALITY, "nr_zona", "nr_secao")
 
 
 def _valid(returns: DataFrame) -> DataFrame:
     return returns.where(is_valid_ballot(BALLOT) & F.col(MUNICIPALITY).isNotNull() & F.col(CANDIDATE).isNotNull())
 
 
+def _shares(per_section: DataFrame, votes: str) -> DataFrame:
+    """Each candidate's share of the summed ``votes`` per municipality."""
+    per_candidate = per_section.groupBy(MUNICIPALITY, CANDIDATE).agg(F.sum(votes).cast("double").alias("_v"))
+    totals = per_candidate.groupBy(MUNICIPALITY).agg(F.sum("_v").alias("_t"))
+    return per_candidate.join(totals, on=MUNICIPALITY).select(
+        MUNICIPALITY, CANDIDATE, F.try_divide(F.col("_v"), F.col("_t")).alias("share")
+    )
+
+
 def projected_final_share(
     returns: DataFrame,
     cutoff,
@@ -31,79 +43,84 @@ def projected_final_share(
     target_round: int = 2,
     training_round: int = 1,
 ) -> DataFrame:
-    """Per municipality and candidate: reported, projected and (for evaluation) final shares, in percent.
+    """Per municipality and finalist: reported, projected and (for evaluation) final shares, in percent.
 
     ``cutoff`` is a timestamp; returns stamped after it are unknown to the
     projection. Corrections and repeats are merged first (latest stamp wins).
     """
     rows = returns.where(F.col(OFFICE) == office)
-    weights = (
-        _valid(rows.where(F.col("nr_turno") == training_round))
-        .groupBy(*ZONE)
-        .agg(F.sum(COUNT).cast("double").alias("weight"))
-    )
     target = rows.where(F.col("nr_turno") == target_round)
-    known = latest_returns(target.where(F.col("dt_carga") <= F.lit(cutoff).cast("timestamp")))
-    final = latest_returns(target)
-
-    received = _valid(known).groupBy(*ZONE, CANDIDATE).agg(F.sum(COUNT).cast("double").alias("votes"))
-    zone_valid = received.groupBy(*ZONE).agg(F.sum("votes").alias("zone_votes"))
-    zone_share = received.join(zone_valid, on=list(ZONE)).withColumn("share", F.col("votes") / F.col("zone_votes"))
-
-    muni_votes = received.groupBy(MUNICIPALITY, CANDIDATE).agg(F.sum("votes").alias("reported_votes"))
-    muni_valid = received.groupBy(MUNICIPALITY).agg(F.sum("votes").alias("reported_valid"))
-    reported = muni_votes.join(muni_valid, on=MUNICIPALITY).withColumn(
-        "reported_share", F.col("reported_votes") / F.col("reported_valid")
+    known = _valid(latest_returns(target.where(F.col("dt_carga") <= F.lit(cutoff).cast("timestamp"))))
+    final = _valid(latest_returns(target))
+    finalists = final.select(MUNICIPALITY, CANDIDATE).distinct()
+
+    earlier = (
+        _valid(latest_returns(rows.where(F.col("nr_turno") == training_round)))
+        .join(finalists, on=[MUNICIPALITY, CANDIDATE], how="left_semi")
+        .groupBy(*SECTION, CANDIDATE)
+        .agg(F.sum(COUNT).alias("votes"))
     )
-
-    target_zones = target.select(*ZONE).distinct().join(weights, on=list(ZONE), how="left")
-    target_zones = target_zones.withColumn("weight", F.coalesce(F.col("weight"), F.lit(0.0)))
-    reported_zones = zone_valid.select(*ZONE, F.lit(True).alias("_reported"))
-    zones = target_zones.join(reported_zones, on=list(ZONE), how="left")
-    zones = zones.withColumn("_reported", F.coalesce(F.col("_reported"), F.lit(False)))
-    total_weight = zones.groupBy(MUNICIPALITY).agg(F.sum("weight").alias("total_weight"))
-    unreported_weight = (
-        zones.where(~F.col("_reported")).groupBy(MUNICIPALITY).agg(F.sum("weight").alias("unreported_weight"))
+    reported = known.groupBy(*SECTION, CANDIDATE).agg(F.sum(COUNT).alias("votes"))
+    reported_sections = reported.select(*SECTION).distinct()
+    earlier_on_reported = earlier.join(reported_sections, on=list(SECTION), how="left_semi")
+
+    s2_known = _shares(reported, "votes").withColumnRenamed("share", "reported_share")
+    s1_known = _shares(earlier_on_reported, "votes").withColumnRenamed("share", "_s1_known")
+    s1_all = _shares(earlier, "votes").withColumnRenamed("share", "_s1_all")
+    s_final = _shares(final.groupBy(*SECTION, CANDIDATE).agg(F.sum(COUNT).alias("votes")), "votes").withColumnRenamed(
+        "share", "final_share"
     )
-
-    stratified = (
-        zone_share.join(zones.where(F.col("_reported")).select(*ZONE, "weight"), on=list(ZONE))
-        .groupBy(MUNICIPALITY, CANDIDATE)
-        .agg(F.sum(F.col("weight") * F.col("share")).alias("_weighted"))
-    )
-    projected = (
-        reported.join(stratified, on=[MUNICIPALITY, CANDIDATE], how="left")
-        .join(total_weight, on=MUNICIPALITY, how="left")
-        .join(unreported_weight, on=MUNICIPALITY, how="left")
-        .withColumn(
-            "projected_share",
-            F.try_divide(
-                F.coalesce(F.col("_weighted"), F.lit(0.0))
-                + F.coalesce(F.col("unreported_weight"), F.lit(0.0)) * F.col("reported_share"),
-                F.col("total_weight"),
-            ),
+    keys = [MUNICIPALITY, CANDIDATE]
+
+    # Section-level pairs (round-1 share x, round-2 share y), weighted by the section's round-2 valid votes.
+    r2_total = reported.groupBy(*SECTION).agg(F.sum("votes").alias("_w"))
+    r1_total = earlier.groupBy(*SECTION).agg(F.sum("votes").alias("_t1"))
+    pairs = (
+        reported.join(r2_total, on=list(SECTION))
+        .join(r1_total, on=list(SECTION))
+        .join(earlier.withColumnRenamed("votes", "_v1"), on=[*SECTION, CANDIDATE], how="left")
+        .where(F.col("_w") > 0)
+        .select(
+            *keys,
+            F.col("_w").cast("double").alias("w"),
+            F.try_divide(F.coalesce(F.col("_v1"), F.lit(0)).cast("double"), F.col("_t1").cast("double")).alias("x"),
+            (F.col("votes") / F.col("_w")).cast("double").alias("y"),
         )
+        .where(F.col("x").isNotNull())
+    )
+    fit = pairs.groupBy(*keys).agg(
+        F.sum("w").alias("sw"),
+        F.sum(F.col("w") * F.col("x")).alias("swx"),
+        F.sum(F.col("w") * F.col("y")).alias("swy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
+        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"),
+    )
+    sxx = F.col("swxx") - F.col("swx") * F.col("swx") / F.col("sw")
+    sxy = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
+    fit = fit.select(*keys, F.when(sxx > F.lit(1e-12), sxy / sxx).otherwise(F.lit(0.0)).alias("beta"))
+    gap = F.coalesce(F.col("_s1_all") - F.col("_s1_known"), F.lit(0.0))
+    projected = F.col("reported_share") + F.coalesce(F.col("beta"), F.lit(0.0)) * gap
+
+    sections_known = reported_sections.groupBy(MUNICIPALITY).agg(F.count(F.lit(1)).cast("long").alias("reported_sections"))
+    sections_all = target.select(*SECTION).distinct().groupBy(MUNICIPALITY).agg(
+        F.count(F.lit(1)).cast("long").alias("total_sections")
     )
-
-    final_votes = _valid(final).groupBy(MUNICIPALITY, CANDIDATE).agg(F.sum(COUNT).cast("double").alias("final_votes"))
-    final_valid = final_votes.groupBy(MUNICIPALITY).agg(F.sum("final_votes").alias("final_valid"))
-    sections_known = known.select(MUNICIPALITY, "nr_zona", "nr_secao").distinct().groupBy(MUNICIPALITY).count()
-    sections_all = target.select(MUNICIPALITY, "nr_zona", "nr_secao").distinct().groupBy(MUNICIPALITY).count()
-
     out = (
-        projected.join(final_votes, on=[MUNICIPALITY, CANDIDATE], how="left")
-        .join(final_valid, on=MUNICIPALITY, how="left")
-        .join(sections_known.withColumnRenamed("count", "reported_sections"), on=MUNICIPALITY, how="left")
-        .join(sections_all.withColumnRenamed("count", "total_sections"), on=MUNICIPALITY, how="left")
+        s2_known.join(s1_known, on=keys, how="left")
+        .join(s1_all, on=keys, how="left")
+        .join(fit, on=keys, how="left")
+        .join(s_final, on=keys, how="left")
+        .join(sections_known, on=MUNICIPALITY, how="left")
+        .join(sections_all, on=MUNICIPALITY, how="left")
     )
     return out.select(
         MUNICIPALITY,
         CANDIDATE,
         (F.col("reported_share") * 100).alias("reported_share"),
-        (F.col("projected_share") * 100).alias("projected_share"),
-        (F.col("final_votes") / F.col("final_valid") * 100).alias("final_share"),
-        F.col("reported_sections").cast("long"),
-        F.col("total_sections").cast("long"),
+        (projected * 100).alias("projected_share"),
+        (F.col("final_share") * 100).alias("final_share"),
+        "reported_sections",
+        "total_sections",
     )
 
 
