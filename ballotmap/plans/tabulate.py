@@ -4,10 +4,13 @@ Steps (each one a DataFrame operator):
 
 1. filter the municipality (and offices) - pushed down to the parquet scan;
 2. tally votes per candidate id and place (after a hash roll-up of the raw rows);
-3. checkpoint the tally, which is far smaller than the raw rows and feeds three
-   branches: place totals, the place table and the facts;
+3. write the tally as a parquet table in the shared checkpoint folder: it is far
+   smaller than the raw rows and feeds three branches (place totals, the place
+   table and the facts), so the raw rows are read once;
 4. number the places densely in key order;
-5. attach registry records, party labels, place totals, shares and place ids.
+5. attach registry records, party labels, place totals, shares and place ids,
+   and write the facts once, since the detail files, the summary and the
+   caller all read them.
 
 ``by=("cd_municipio",)`` runs every municipality at once, with denominators,
 labels and place ids kept within each municipality.
@@ -42,7 +45,7 @@ from ballotmap.operators.tally import (
     tally_votes,
     totals_from_tally,
 )
-from ballotmap.session import freeze
+from ballotmap.session import materialize
 
 # Municipality tabulated by default: the state capital.
 DEFAULT_MUNICIPALITY = "60011"
@@ -112,7 +115,7 @@ def tabulate(
     votes = filter_offices(votes, offices)
     registry = registry_of(registry, municipality, by)
 
-    tally = freeze(tally_votes(votes, by))
+    tally = materialize(tally_votes(votes, by), "tally")
     totals = totals_from_tally(tally, by)
     places = dense_ids(distinct_locations(tally, by, suffix), PLACE_KEY, by=by)
     facts = label_facts(
@@ -124,7 +127,7 @@ def tabulate(
         by,
         precision,
     )
-    facts = facts.select(*by, *FACT_COLUMNS)
+    facts = materialize(facts.select(*by, *FACT_COLUMNS), "facts")
     return Tabulation(facts=facts, places=places, summary=candidate_summary(facts, by), tally=tally, by=by)
 
 
@@ -159,4 +162,29 @@ __all__ = [
     "label_facts",
     "tabulate",
     "tabulate_all_municipalities",
+    "tabulate_files",
 ]
+
+
+def tabulate_files(
+    spark,
+    votes_path: str,
+    registry_path: str,
+    encoding: str = "latin1",
+    sep: str = ";",
+    municipality: str | None = DEFAULT_MUNICIPALITY,
+    offices: Iterable[str] | None = None,
+    precision: int = 2,
+    suffix: str = CITY_SUFFIX,
+) -> Tabulation:
+    """Tabulate raw vote and registry text files (headed, separated, in a named encoding).
+
+    The encoding name is resolved before anything is read, so an unsupported
+    name fails at once. Columns are chosen by header name.
+    """
+    from ballotmap.sources.csv import resolve_encoding, scan_registry_file, scan_vote_file
+
+    resolve_encoding(encoding)
+    votes = scan_vote_file(spark, votes_path, encoding=encoding, sep=sep)
+    registry = scan_registry_file(spark, registry_path, encoding=encoding, sep=sep)
+    return tabulate(votes, registry, municipality, offices, precision, suffix)

@@ -56,6 +56,18 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a fresh folder of the shared checkpoint root and read it back.
+
+    Like :func:`freeze` it cuts the lineage and survives executor loss; being
+    columnar, later readers scan only the columns they use, and adaptive
+    execution sees the table's real size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")

@@ -101,3 +101,26 @@ def test_all_municipalities_keeps_ids_per_municipality(spark):
         for r in tab.facts.where("cd_municipio = '60011'").collect()
     }
     assert hot == EXPECTED_FACTS
+
+
+def test_tabulate_raw_latin1_files(spark, scratch):
+    import os
+
+    from ballotmap.plans.tabulate import tabulate_files
+
+    os.makedirs(f"{scratch}/v")
+    os.makedirs(f"{scratch}/r")
+    header_v = ";".join(c.upper() for c in VOTE_COLUMNS.split())
+    header_r = ";".join(c.upper() for c in REGISTRY_COLUMNS.split())
+    with open(f"{scratch}/v/votes.csv", "wb") as fh:
+        fh.write(("\n".join([header_v] + [";".join(str(x) for x in row) for row in VOTES]) + "\n").encode("latin-1"))
+    with open(f"{scratch}/r/registry.csv", "wb") as fh:
+        fh.write(("\n".join([header_r] + [";".join(row) for row in REGISTRY]) + "\n").encode("latin-1"))
+    tab = tabulate_files(spark, f"{scratch}/v", f"{scratch}/r", encoding="latin1")
+    rows = {
+        (r.sq_candidato, r.location_id, r.votes, r.total_votes_location, r.proportion, r.candidate, r.party)
+        for r in tab.facts.collect()
+    }
+    assert rows == EXPECTED_FACTS
+    with pytest.raises(ValueError):
+        tabulate_files(spark, f"{scratch}/v", f"{scratch}/r", encoding="klingon-8")
