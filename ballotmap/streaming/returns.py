@@ -58,9 +58,10 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 class ChangelogTable:
     """A keyed table kept as one committed parquet folder per micro-batch."""
 
-    def __init__(self, path: str, keys: tuple[str, ...]):
+    def __init__(self, path: str, keys: tuple[str, ...], schema: StructType | None = None):
         self.path = path.rstrip("/")
         self.keys = keys
+        self.schema = schema
 
     def epoch_path(self, epoch: int) -> str:
         return f"{self.path}/epoch={epoch}"
@@ -73,10 +74,13 @@ class ChangelogTable:
         batch.write.mode("append").parquet(target)
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        """The latest row of every key."""
-        if not _path_exists(spark, self.path):
-            return None
-        rows = spark.read.parquet(self.path)
+        """The latest row of every key (an empty table when no micro-batch has been written)."""
+        if _path_exists(spark, self.path):
+            rows = spark.read.parquet(self.path)
+        elif self.schema is not None:
+            rows = spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0))
+        else:
+            raise ValueError(f"no micro-batch has been written to {self.path}")
         values = [c for c in columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -275,8 +279,8 @@ def keep_running(
     max_files_per_trigger: int | None = None,
 ) -> ChangelogTable:
     """Run ``build`` over the stream of ``source`` until caught up, keeping its changes in a changelog table."""
-    table = ChangelogTable(table_path, keys)
     updates = build(read_stream(spark, source, schema, max_files_per_trigger))
+    table = ChangelogTable(table_path, keys, updates.schema)
     run_until_caught_up(updates, table, checkpoint, name)
     return table
 

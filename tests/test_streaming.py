@@ -83,3 +83,11 @@ def test_late_flags_follow_the_watermark(spark, votes, scratch):
     top = late.agg(F.max("dt_carga")).first()[0]
     second = flagged.where("arrival_batch = 1")
     assert second.where("late").count() == early.where(F.col("dt_carga") < F.lit(top)).count()
+
+
+def test_empty_stream_gives_an_empty_table(spark, votes, scratch):
+    source = f"{scratch}/in"
+    votes.limit(0).write.parquet(f"{source}/0000")
+    t = S.keep_running(spark, f"{source}/*", votes.schema, S.candidate_total_updates, S.CANDIDATE_TOTAL_KEY, f"{scratch}/t", f"{scratch}/c", "empty")
+    got = S.candidate_totals_view(t, spark)
+    assert got.count() == 0 and got.columns == [*S.CANDIDATE_TOTAL_KEY, "votes", "rows"]

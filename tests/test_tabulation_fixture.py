@@ -124,3 +124,19 @@ def test_tabulate_raw_latin1_files(spark, scratch):
     assert rows == EXPECTED_FACTS
     with pytest.raises(ValueError):
         tabulate_files(spark, f"{scratch}/v", f"{scratch}/r", encoding="klingon-8")
+
+
+def test_results_do_not_depend_on_partition_count(spark, small_dir):
+    from ballotmap.sources import tables
+
+    from .sqlcheck import rows_of
+
+    seen = []
+    for n in ("1", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            tab = tabulate(tables.section_votes(spark, small_dir).repartition(int(n)), tables.candidacies(spark, small_dir))
+            seen.append((rows_of(tab.facts), rows_of(tab.summary), rows_of(tab.places)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert seen[0] == seen[1]
