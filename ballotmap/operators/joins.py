@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmap.functions.text import INVALID_BALLOTS, party_prefix
-from ballotmap.operators.tally import BALLOT, CANDIDATE, PLACE_KEY, REGISTRY_RECORD
+from ballotmap.operators.tally import BALLOT, CANDIDATE, PLACE_KEY
 
 
 def join_candidates(tally: DataFrame, candidates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -56,12 +56,3 @@ def join_location_ids(facts: DataFrame, ids: DataFrame, by: tuple[str, ...] = ()
     """Attach the dense place id; a null key gets a null id. ``ids`` holds one row per key."""
     right = ids.select(*by, PLACE_KEY, "location_id")
     return facts.join(right, on=[*by, PLACE_KEY], how="left")
-
-
-__all__ = [
-    "REGISTRY_RECORD",
-    "join_candidates",
-    "join_location_ids",
-    "join_party_prefix",
-    "join_valid_totals",
-]

@@ -10,22 +10,84 @@ the files hold when read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotmap.functions.geo import CITY_BOX
+from ballotmap.functions.numeric import vote_share
 from ballotmap.functions.text import (
     CITY_SUFFIX,
     address_display,
+    address_query,
     ballot_label,
     candidate_label,
     location_key,
     party_label,
 )
 from ballotmap.operators import tally as T
+from ballotmap.operators.analytics import (
+    candidate_swing_by_zone,
+    candidate_top_places,
+    candidate_vote_concentration,
+    invalid_vote_rate_by_place,
+    office_totals_by_municipality,
+    party_totals_by_municipality,
+    party_totals_by_place,
+    place_winners,
+    round_comparison,
+    top_candidates_by_municipality,
+)
+from ballotmap.operators.approx import (
+    approx_places_per_candidate,
+    approx_share_quantiles,
+    heavy_candidates,
+    sampled_place_totals,
+)
+from ballotmap.operators.coords import (
+    clamp_to_bounds,
+    collision_keeper,
+    coordinate_collisions,
+    impute_missing_coordinates,
+    offset_coordinates,
+    outside_box_places,
+    spread_duplicates,
+    spread_until_distinct,
+)
+from ballotmap.operators.forecast import first_return_time, projected_final_share
+from ballotmap.operators.geocode import (
+    filter_pending,
+    geocode_fallback_chain,
+    geocode_lookup,
+    geocode_retry,
+    limit_pending,
+    upsert_place_coordinates,
+)
 from ballotmap.operators.ids import dense_ids
 from ballotmap.operators.joins import join_candidates, join_location_ids, join_party_prefix, join_valid_totals
-from ballotmap.operators.summary import candidate_summary, project_results, sort_summary
-from ballotmap.plans.tabulate import DEFAULT_MUNICIPALITY, FACT_COLUMNS, tabulate, tabulate_all_municipalities
+from ballotmap.operators.quality import (
+    address_spelling_variants,
+    duplicate_return_rows,
+    location_key_collisions,
+    null_key_facts,
+    party_registry_mismatch,
+    registry_conflicts,
+    split_vote_returns,
+    unknown_party_prefixes,
+    unregistered_ballots,
+)
+from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheet
+from ballotmap.operators.summary import project_results, sort_summary
+from ballotmap.plans.export import export_map_files
+from ballotmap.plans.locate import locate
+from ballotmap.plans.tabulate import (
+    DEFAULT_MUNICIPALITY,
+    FACT_COLUMNS,
+    initial_locations,
+    tabulate,
+    tabulate_all_municipalities,
+)
 from ballotmap.session import scratch_path
 from ballotmap.sources import documents as docs
 from ballotmap.sources import tables
@@ -162,8 +224,6 @@ def join_valid_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vote_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tally row's share of its place's valid vote, rounded half to even."""
-    from ballotmap.functions.numeric import vote_share
-
     tally = T.tally_votes(_hot_votes(spark, data_dir))
     joined = join_valid_totals(T.public_tally(tally), T.totals_from_tally(tally))
     return joined.select(
@@ -224,8 +284,6 @@ def _tabulation(spark: SparkSession, data_dir: str):
 
 def tabulate_municipality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital's labelled facts; the three map files are written alongside."""
-    from ballotmap.plans.tabulate import initial_locations
-
     tab = _tabulation(spark, data_dir)
     out = scratch_path(spark, "tabulation")
     docs.sink_keyed_json(initial_locations(tab.places), f"{out}/locations")
@@ -262,8 +320,6 @@ def project_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_key_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that cannot be mapped because the place key or the candidate id is null."""
-    from ballotmap.operators.quality import null_key_facts
-
     return null_key_facts(_tabulation(spark, data_dir).facts)
 
 
@@ -272,8 +328,6 @@ def null_key_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_map_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three map files of the capital and return the detail records read back."""
-    from ballotmap.plans.export import export_map_files
-
     tab = _tabulation(spark, data_dir)
     out = scratch_path(spark, "map-files")
     files = export_map_files(spark, tab, out)
@@ -307,73 +361,53 @@ def sink_keyed_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _box():
-    from ballotmap.functions.geo import CITY_BOX
-
     return CITY_BOX
 
 
 def _location(spark: SparkSession, data_dir: str):
-    from ballotmap.plans.locate import locate
-
     return locate(tables.known_places(spark, data_dir), tables.gazetteer(spark, data_dir), _box())
 
 
 def filter_pending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places whose coordinates still need a lookup."""
-    from ballotmap.operators.geocode import filter_pending
-
     return filter_pending(tables.known_places(spark, data_dir)).select("location_id", "address", "name", "lat", "lon")
 
 
 def limit_pending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five pending places with the smallest ids, for a sample locating run."""
-    from ballotmap.operators.geocode import filter_pending, limit_pending
-
     pending = filter_pending(tables.known_places(spark, data_dir))
     return limit_pending(pending, limit=None, all_records=False, configured=5).select("location_id", "address", "lat", "lon")
 
 
 def address_query_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gazetteer query text of every known place's address."""
-    from ballotmap.functions.text import address_query
-
     places = tables.known_places(spark, data_dir)
     return places.select("location_id", "address", address_query("address").alias("query"))
 
 
 def clamp_to_bounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places' coordinates clamped into the city box."""
-    from ballotmap.operators.coords import clamp_to_bounds
-
     box = _box()
     return clamp_to_bounds(tables.known_places(spark, data_dir), box).select("location_id", "lat", "lon")
 
 
 def coordinate_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of known places whose clamped points coincide at six decimals."""
-    from ballotmap.operators.coords import clamp_to_bounds, coordinate_collisions
-
     return coordinate_collisions(clamp_to_bounds(tables.known_places(spark, data_dir), _box()))
 
 
 def collision_keeper_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeper or movable mark of every place in a collision group."""
-    from ballotmap.operators.coords import clamp_to_bounds, collision_keeper
-
     return collision_keeper(clamp_to_bounds(tables.known_places(spark, data_dir), _box()))
 
 
 def offset_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located known place moved by a seeded offset of up to 30 m."""
-    from ballotmap.operators.coords import offset_coordinates
-
     return offset_coordinates(tables.known_places(spark, data_dir), meters=30.0, seed=7)
 
 
 def spread_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places after clamping and one pass of collision spreading."""
-    from ballotmap.operators.coords import clamp_to_bounds, spread_duplicates
-
     box = _box()
     spread = spread_duplicates(clamp_to_bounds(tables.known_places(spark, data_dir), box), box)
     return spread.select("location_id", "lat", "lon", "moved")
@@ -381,8 +415,6 @@ def spread_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_until_distinct_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places spread round after round until no two points coincide (at most 10 rounds)."""
-    from ballotmap.operators.coords import clamp_to_bounds, spread_until_distinct
-
     box = _box()
     spread = spread_until_distinct(clamp_to_bounds(tables.known_places(spark, data_dir), box), box)
     return spread.select("location_id", "lat", "lon", "rounds")
@@ -390,16 +422,12 @@ def spread_until_distinct_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact gazetteer lookup of every pending place."""
-    from ballotmap.operators.geocode import filter_pending, geocode_lookup
-
     targets = filter_pending(tables.known_places(spark, data_dir))
     return geocode_lookup(targets, tables.gazetteer(spark, data_dir))
 
 
 def geocode_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup with a case-insensitive second pass for the misses."""
-    from ballotmap.operators.geocode import filter_pending, geocode_lookup, geocode_retry
-
     gaz = tables.gazetteer(spark, data_dir)
     targets = filter_pending(tables.known_places(spark, data_dir))
     return geocode_retry(geocode_lookup(targets, gaz), gaz)
@@ -417,8 +445,6 @@ def geocode_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_fallback_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending places looked up with ever looser address forms."""
-    from ballotmap.operators.geocode import filter_pending, geocode_fallback_chain
-
     targets = filter_pending(tables.known_places(spark, data_dir))
     return geocode_fallback_chain(targets, tables.gazetteer(spark, data_dir))
 
@@ -434,15 +460,11 @@ def locate_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outside_box_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose looked-up point lies outside the city box."""
-    from ballotmap.operators.coords import outside_box_places
-
     return outside_box_places(_location(spark, data_dir).combined(), _box())
 
 
 def upsert_place_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known places with the locating run's found coordinates merged in, never erasing known ones."""
-    from ballotmap.operators.geocode import upsert_place_coordinates
-
     target_path = scratch_path(spark, "places")
     tables.known_places(spark, data_dir).write.parquet(target_path)
     target = spark.read.parquet(target_path)
@@ -454,17 +476,12 @@ def upsert_place_coordinates_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def impute_missing_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean coordinates with estimates for places the gazetteer never found."""
-    from ballotmap.operators.coords import impute_missing_coordinates
-
     loc = _location(spark, data_dir)
     return impute_missing_coordinates(loc.clean.select("location_id", "address", "lat", "lon"))
 
 
 def tabulate_and_locate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital's tabulated places located against the gazetteer in one job."""
-    from ballotmap.plans.locate import locate
-    from ballotmap.plans.tabulate import initial_locations
-
     tab = _tabulation(spark, data_dir)
     places = initial_locations(tab.places)
     loc = locate(places, tables.gazetteer(spark, data_dir), _box())
@@ -477,9 +494,6 @@ def tabulate_and_locate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_map_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's per-place results with the places' clean coordinates."""
-    from ballotmap.plans.locate import locate
-    from ballotmap.plans.tabulate import initial_locations
-
     tab = _tabulation(spark, data_dir)
     loc = locate(initial_locations(tab.places), tables.gazetteer(spark, data_dir), _box())
     points = loc.clean.select("location_id", "lat", "lon")
@@ -494,57 +508,41 @@ def candidate_map_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate ids whose registry records disagree."""
-    from ballotmap.operators.quality import registry_conflicts
-
     return registry_conflicts(tables.candidacies(spark, data_dir))
 
 
 def unregistered_ballots_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate ids with votes and no registry record in their municipality."""
-    from ballotmap.operators.quality import unregistered_ballots
-
     return unregistered_ballots(tables.section_votes(spark, data_dir), tables.candidacies(spark, data_dir))
 
 
 def unknown_party_prefixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballot prefixes that are not on the national party list."""
-    from ballotmap.operators.quality import unknown_party_prefixes
-
     return unknown_party_prefixes(tables.section_votes(spark, data_dir), tables.party_list(spark, data_dir))
 
 
 def party_registry_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry party tuples that disagree with the national party list."""
-    from ballotmap.operators.quality import party_registry_mismatch
-
     return party_registry_mismatch(tables.candidacies(spark, data_dir), tables.party_list(spark, data_dir))
 
 
 def address_spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places whose address is typed in several equivalent ways."""
-    from ballotmap.operators.quality import address_spelling_variants
-
     return address_spelling_variants(tables.section_votes(spark, data_dir))
 
 
 def location_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place keys of the capital built from different (name, address) pairs."""
-    from ballotmap.operators.quality import location_key_collisions
-
     return location_key_collisions(_hot_votes(spark, data_dir))
 
 
 def duplicate_return_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats and corrected keys among the section returns, per municipality."""
-    from ballotmap.operators.quality import duplicate_return_rows
-
     return duplicate_return_rows(tables.section_votes(spark, data_dir))
 
 
 def validate_vote_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote rows set aside before tabulation, with the first failed check; written to a quarantine table."""
-    from ballotmap.operators.quality import split_vote_returns
-
     _, rejected = split_vote_returns(tables.section_votes(spark, data_dir))
     rejected = rejected.select(
         "dt_carga", "cd_municipio", "nr_zona", "nr_secao", "ds_cargo", "nr_votavel", "sq_candidato", "qt_votos", "reason"
@@ -556,8 +554,6 @@ def validate_vote_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_section_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per section, office and ballot, written as a keyed results table."""
-    from ballotmap.operators.returns import RETURN_KEY, latest_returns
-
     current = latest_returns(tables.section_votes(spark, data_dir))
     out = scratch_path(spark, "returns")
     current.write.parquet(out)
@@ -568,8 +564,6 @@ def upsert_section_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_result_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's result sheet: totals per office and the ordered ballot counts."""
-    from ballotmap.operators.returns import latest_returns, section_result_sheet
-
     return section_result_sheet(latest_returns(tables.section_votes(spark, data_dir)))
 
 
@@ -578,64 +572,46 @@ def section_result_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_totals_by_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes of each party label at each place of the capital, with its share."""
-    from ballotmap.operators.analytics import party_totals_by_place
-
     return party_totals_by_place(_tabulation(spark, data_dir).facts)
 
 
 def party_totals_by_municipality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per municipality, round, office and party number."""
-    from ballotmap.operators.analytics import party_totals_by_municipality
-
     return party_totals_by_municipality(tables.section_votes(spark, data_dir))
 
 
 def place_winners_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leading candidate and margin at each place and office of the capital (round 1)."""
-    from ballotmap.operators.analytics import place_winners
-
     return place_winners(_hot_votes(spark, data_dir))
 
 
 def candidate_top_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's three places with the highest share."""
-    from ballotmap.operators.analytics import candidate_top_places
-
     return candidate_top_places(_tabulation(spark, data_dir).facts)
 
 
 def invalid_vote_rate_by_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and spoiled share of all votes per place and office of the capital."""
-    from ballotmap.operators.analytics import invalid_vote_rate_by_place
-
     return invalid_vote_rate_by_place(_hot_votes(spark, data_dir))
 
 
 def candidate_vote_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each candidate's votes are across the capital's places."""
-    from ballotmap.operators.analytics import candidate_vote_concentration
-
     return candidate_vote_concentration(T.tally_votes(_hot_votes(spark, data_dir)))
 
 
 def round_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mayoral finalists' votes per place in rounds 1 and 2."""
-    from ballotmap.operators.analytics import round_comparison
-
     return round_comparison(tables.section_votes(spark, data_dir))
 
 
 def office_totals_by_municipality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, sections, places and candidates per municipality, round and office."""
-    from ballotmap.operators.analytics import office_totals_by_municipality
-
     return office_totals_by_municipality(tables.section_votes(spark, data_dir))
 
 
 def top_candidates_by_municipality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most voted council candidates of each municipality."""
-    from ballotmap.operators.analytics import top_candidates_by_municipality
-
     return top_candidates_by_municipality(tables.section_votes(spark, data_dir), tables.candidacies(spark, data_dir))
 
 
@@ -644,38 +620,26 @@ def top_candidates_by_municipality_job(spark: SparkSession, data_dir: str) -> Da
 
 def approx_places_per_candidate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of places that gave each candidate votes, per municipality."""
-    from ballotmap.operators.approx import approx_places_per_candidate
-
     return approx_places_per_candidate(tables.section_votes(spark, data_dir))
 
 
 def approx_share_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of each candidate's per-place share."""
-    from ballotmap.operators.approx import approx_share_quantiles
-
     return approx_share_quantiles(_tabulation(spark, data_dir).facts)
 
 
 def approx_heavy_candidates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate ids with at least 1% of all non-blank votes."""
-    from ballotmap.operators.approx import heavy_candidates
-
     return heavy_candidates(tables.section_votes(spark, data_dir))
 
 
 def sampled_place_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal valid-vote totals estimated from a 10% seeded sample of sections."""
-    from ballotmap.operators.approx import sampled_place_totals
-
     return sampled_place_totals(tables.section_votes(spark, data_dir), fraction=0.1, seed=11)
 
 
 def projected_final_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runoff mayoral shares projected from the returns of the first hour, weighted by round-1 zone sizes."""
-    import datetime
-
-    from ballotmap.operators.forecast import first_return_time, projected_final_share
-
     votes = tables.section_votes(spark, data_dir)
     start = first_return_time(votes)
     if start is None:
@@ -687,6 +651,4 @@ def projected_final_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_swing_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runoff finalists' share of each zone's valid mayoral vote in both rounds, and the swing."""
-    from ballotmap.operators.analytics import candidate_swing_by_zone
-
     return candidate_swing_by_zone(tables.section_votes(spark, data_dir))
