@@ -97,7 +97,7 @@ def spread_until_distinct(
 
     In each round the keeper of a group is the point that has never moved, if any,
     else the smallest id; so the keepers of the first round never move. Draws use
-    (seed, id, round). Each round is checkpointed to cut the lineage; the driver
+    (seed, id, round). Each round is checkpointed to cut the lineage; the Spark driver
     only checks whether a collision remains. Output adds ``rounds``, the number of
     rounds that moved something.
     """

@@ -386,6 +386,45 @@ SELECT p.location_id, p.address, p.name,
        CASE WHEN m.lat IS NOT NULL AND m.lon IS NOT NULL THEN m.lat ELSE p.lat END AS lat,
        CASE WHEN m.lat IS NOT NULL AND m.lon IS NOT NULL THEN m.lon ELSE p.lon END AS lon
 FROM known_places p LEFT JOIN merged m ON p.location_id = m.location_id"""
+def _loose(col: str) -> str:
+    return f"trim(regexp_replace(strip_accents(upper({col})), '{WS}+', ' ', 'g'), ' ')"
+
+
+def _loosest(col: str) -> str:
+    suffix = CITY_SUFFIX.upper()
+    return f"regexp_replace({_loose(col)}, '^(.*?) - .*({suffix})$', '\\1\\2')"
+
+
+def _stage(n: int, form) -> str:
+    return f"""
+g{n} AS (SELECT {form('address')} AS k, rank, {_parse('lat')} AS plat, {_parse('lon')} AS plon FROM gazetteer),
+top{n} AS (SELECT k, min(rank) AS rank FROM g{n} GROUP BY k),
+m{n} AS (
+  SELECT g.k, count(DISTINCT (g.plat, g.plon)) AS points, max(g.plat) AS plat, max(g.plon) AS plon
+  FROM g{n} g JOIN top{n} t ON g.k = t.k AND g.rank = t.rank GROUP BY g.k
+),
+hit{n} AS (
+  SELECT p.location_id, m.plat AS lat, m.plon AS lon
+  FROM pending{n - 1} p JOIN m{n} m ON {form('p.query')} = m.k
+  WHERE m.points = 1 AND m.plat IS NOT NULL AND m.plon IS NOT NULL
+),
+pending{n} AS (SELECT * FROM pending{n - 1} WHERE location_id NOT IN (SELECT location_id FROM hit{n}))"""
+
+
+GEOCODE_FALLBACK_CHAIN_SQL = (
+    _with(_LOOKUP)[:-1]
+    + """,
+pending2 AS (SELECT t.location_id, t.query FROM retry r JOIN targets t ON r.location_id = t.location_id WHERE r.pass IS NULL),"""
+    + _stage(3, _loose)
+    + ","
+    + _stage(4, _loosest)
+    + """
+SELECT location_id, lat, lon, CAST(pass AS INTEGER) AS stage FROM retry WHERE pass IS NOT NULL
+UNION ALL SELECT location_id, lat, lon, 3 FROM hit3
+UNION ALL SELECT location_id, lat, lon, 4 FROM hit4
+UNION ALL SELECT location_id, NULL, NULL, NULL FROM pending4"""
+)
+
 SINK_KEYED_JSON_SQL = "SELECT location_id, address, name, lat, lon FROM known_places"
 
 # ------------------------------------------------------------------ data quality
@@ -640,6 +679,7 @@ ALL = {
     "join_valid_totals": JOIN_VALID_TOTALS_SQL,
     "join_location_ids": JOIN_LOCATION_IDS_SQL,
     "geocode_lookup": GEOCODE_LOOKUP_SQL,
+    "geocode_fallback_chain": GEOCODE_FALLBACK_CHAIN_SQL,
     "geocode_retry": GEOCODE_RETRY_SQL,
     "merge_coordinates": MERGE_COORDINATES_SQL,
     "registry_conflicts": REGISTRY_CONFLICTS_SQL,
