@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ballotmap.functions.text import INVALID_BALLOTS, is_valid_ballot, location_key, normalized_address, party_prefix
 from ballotmap.operators.tally import ADDRESS, BALLOT, CANDIDATE, COUNT, MUNICIPALITY, PLACE_KEY, PLACE_NAME, UNIT
-from ballotmap.session import freeze
 
 # Placeholder candidate ids of blank/spoiled votes and of party-list votes.
 PLACEHOLDER_IDS = ("-1", "-3")
@@ -114,28 +113,24 @@ RETURN_KEY = ("nr_turno", "nr_zona", "nr_secao", "ds_cargo", BALLOT)
 def duplicate_return_rows(votes: DataFrame) -> DataFrame:
     """Per municipality: rows, exact repeats and section/office/ballot keys with corrected counts.
 
-    The raw rows are shuffled once, into whole-row groups; both counts derive
-    from that much smaller table.
+    One chain of aggregations, each on the previous one's output: whole-row
+    groups, then (key, count) groups, then keys, then municipalities. The raw
+    rows are shuffled once; every later step works on reduced rows.
     """
-    whole = freeze(votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n")))
-    repeats = whole.groupBy(MUNICIPALITY).agg(
-        F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("_distinct")
-    )
-    counts = whole.select(MUNICIPALITY, *RETURN_KEY, COUNT).distinct()
-    corrected = (
-        counts.groupBy(MUNICIPALITY, *RETURN_KEY)
-        .agg(F.count(F.lit(1)).alias("values"))
-        .where(F.col("values") >= 2)
-        .groupBy(MUNICIPALITY)
-        .agg(F.count(F.lit(1)).cast("long").alias("corrected_keys"))
-        .withColumnRenamed(MUNICIPALITY, "_m")
-    )
-    joined = repeats.join(corrected, repeats[MUNICIPALITY].eqNullSafe(corrected["_m"]), "left")
-    return joined.select(
-        MUNICIPALITY,
-        "rows",
-        (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-        F.coalesce(F.col("corrected_keys"), F.lit(0)).cast("long").alias("corrected_keys"),
+    whole = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_value = whole.groupBy(MUNICIPALITY, *RETURN_KEY, COUNT).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    per_key = per_value.groupBy(MUNICIPALITY, *RETURN_KEY).agg(
+        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"), F.count(F.lit(1)).alias("values")
+    )
+    per_muni = per_key.groupBy(MUNICIPALITY).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("distinct_rows").cast("long").alias("_distinct"),
+        F.count_if(F.col("values") >= 2).cast("long").alias("corrected_keys"),
+    )
+    return per_muni.select(
+        MUNICIPALITY, "rows", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"), "corrected_keys"
     )
 
 
