@@ -77,7 +77,7 @@ from ballotmap.operators.quality import (
     unknown_party_prefixes,
     unregistered_ballots,
 )
-from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheet
+from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheets_from_returns
 from ballotmap.operators.summary import project_results, sort_summary
 from ballotmap.plans.export import export_map_files
 from ballotmap.plans.locate import locate
@@ -564,7 +564,7 @@ def upsert_section_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_result_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each section's result sheet: totals per office and the ordered ballot counts."""
-    return section_result_sheet(latest_returns(tables.section_votes(spark, data_dir)))
+    return section_result_sheets_from_returns(tables.section_votes(spark, data_dir))
 
 
 # ---------------------------------------------------------------- result reports
