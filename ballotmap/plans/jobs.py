@@ -297,7 +297,7 @@ def tabulate_all_municipalities_job(spark: SparkSession, data_dir: str) -> DataF
     tab = tabulate_all_municipalities(tables.section_votes(spark, data_dir), tables.candidacies(spark, data_dir))
     out = scratch_path(spark, "tabulation-all")
     by = tab.by
-    docs.sink_partitioned_json(tab.facts.where(F.col("location_id").isNotNull()), f"{out}/detail", by=by)
+    docs.sink_detail_lines(tab.facts.where(F.col("location_id").isNotNull()), f"{out}/detail", by=by)
     docs.sink_summary_csv(tab.summary, f"{out}/summary", by=by)
     return tab.facts.select(*by, *FACT_COLUMNS)
 
