@@ -450,11 +450,12 @@ def geocode_fallback_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def locate_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw and clean coordinates of every known place; raw and clean keyed JSON are written."""
+    """Raw and clean coordinates of every known place; raw and clean keyed JSON and the coverage counts are written."""
     loc = _location(spark, data_dir)
     out = scratch_path(spark, "locate")
     docs.sink_keyed_json(loc.raw, f"{out}/raw")
     docs.sink_keyed_json(loc.clean.select("location_id", "address", "name", "lat", "lon"), f"{out}/clean")
+    loc.coverage.coalesce(1).write.json(f"{out}/coverage")
     return loc.combined()
 
 
