@@ -3,7 +3,9 @@
 Steps: choose pending places (optionally a top-k sample), look up their cleaned
 addresses, retry the misses ignoring case, overwrite the targeted coordinates
 (raw output), clamp every point into the city box and spread coinciding points
-(clean output). The bounding box is validated before any lookup.
+(clean output). The bounding box is validated before any lookup. The lookup
+results and the clean points are written once to the shared checkpoint folder,
+so the gazetteer is reduced and joined once however many outputs are written.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.functions.geo import CITY_BOX, OFFSET_SEED, SPREAD_METERS, Box
 from ballotmap.operators.coords import clamp_to_bounds, spread_duplicates
+from ballotmap.session import materialize
 from ballotmap.operators.geocode import (
     filter_pending,
     geocode_coverage,
@@ -59,9 +62,10 @@ def locate(
     """
     box = Box.of(box)
     targets = limit_pending(filter_pending(places), limit, all_records, configured_limit)
-    lookups = geocode_retry(geocode_lookup(targets, gazetteer), gazetteer)
+    # Written once: the raw and clean outputs, the coverage and the caller all read them.
+    lookups = materialize(geocode_retry(geocode_lookup(targets, gazetteer), gazetteer), "lookups")
     raw = merge_coordinates(places, lookups)
-    clean = spread_duplicates(clamp_to_bounds(raw, box), box, meters, seed)
+    clean = materialize(spread_duplicates(clamp_to_bounds(raw, box), box, meters, seed), "clean")
     return Location(raw=raw, clean=clean, lookups=lookups, coverage=geocode_coverage(lookups, box))
 
 
