@@ -114,14 +114,16 @@ def duplicate_return_rows(votes: DataFrame) -> DataFrame:
     """Per municipality: rows, exact repeats and section/office/ballot keys with corrected counts.
 
     One chain of aggregations, each on the previous one's output: whole-row
-    groups, then section/office/ballot keys, then municipalities. The raw rows
-    are shuffled once; every later step works on reduced rows.
+    groups, then (key, count) groups, then keys, then municipalities. The raw
+    rows are shuffled once; every later step works on reduced rows. (Folding
+    the second step into the third with a set of counts per key measured slower.)
     """
     whole = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n"))
-    # Distinct counts of a key: the non-null values (a handful per key) plus one for a null.
-    values = F.size(F.collect_set(COUNT)) + F.max(F.when(F.col(COUNT).isNull(), F.lit(1)).otherwise(F.lit(0)))
-    per_key = whole.groupBy(MUNICIPALITY, *RETURN_KEY).agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), values.alias("values")
+    per_value = whole.groupBy(MUNICIPALITY, *RETURN_KEY, COUNT).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    per_key = per_value.groupBy(MUNICIPALITY, *RETURN_KEY).agg(
+        F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"), F.count(F.lit(1)).alias("values")
     )
     per_muni = per_key.groupBy(MUNICIPALITY).agg(
         F.sum("rows").cast("long").alias("rows"),
