@@ -32,13 +32,19 @@ def build_session(master: str | None = None, app_name: str = "ballotmap", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering a local one only if none is set."""
+    """Return the session's checkpoint folder.
+
+    A local folder is registered only for a local master with nothing configured;
+    on a cluster a missing setting is an error, since executors could not reach it.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage; executors must reach it")
         configured = tempfile.mkdtemp(prefix="ballotmap-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
