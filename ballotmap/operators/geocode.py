@@ -61,7 +61,8 @@ def geocode_lookup(targets: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Exact lookup of each target's cleaned address: ``location_id, query, lat, lon, found``."""
     queries = targets.select("location_id", address_query("address").alias("query"))
     matches = best_matches(gazetteer)
-    joined = queries.join(matches, queries["query"] == matches["_match_key"], "left")
+    # An empty query (a missing address) matches nothing.
+    joined = queries.join(matches, (queries["query"] == matches["_match_key"]) & (queries["query"] != ""), "left")
     return joined.select(
         "location_id",
         "query",
@@ -76,7 +77,7 @@ def geocode_retry(lookup: DataFrame, gazetteer: DataFrame) -> DataFrame:
     hits = lookup.where(F.col("found")).select("location_id", "lat", "lon", F.lit(1).alias("pass"))
     misses = lookup.where(~F.col("found")).select("location_id", F.upper("query").alias("_q"))
     matches = best_matches(gazetteer, F.upper("address"))
-    again = misses.join(matches, misses["_q"] == matches["_match_key"], "left")
+    again = misses.join(matches, (misses["_q"] == matches["_match_key"]) & (misses["_q"] != ""), "left")
     found = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
     second = again.select(
         "location_id",
@@ -160,7 +161,7 @@ def geocode_fallback_chain(targets: DataFrame, gazetteer: DataFrame, suffix: str
     for stage, form in ((3, loose_address), (4, lambda c: loosest_address(c, suffix))):
         matches = _unambiguous_matches(gazetteer, form(F.col("address")))
         probe = pending.withColumn("_q", form(F.col("query")))
-        joined = probe.join(matches, probe["_q"] == matches["_match_key"], "left")
+        joined = probe.join(matches, (probe["_q"] == matches["_match_key"]) & (probe["_q"] != ""), "left")
         hit = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
         results.append(joined.where(hit).select("location_id", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), F.lit(stage).alias("stage")))
         pending = joined.where(~hit).select("location_id", "query")

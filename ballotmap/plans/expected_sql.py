@@ -340,7 +340,7 @@ exact_parsed AS (
 ),
 lookup AS (
   SELECT t.location_id, t.query, e.lat, e.lon, (e.lat IS NOT NULL AND e.lon IS NOT NULL) AS found
-  FROM targets t LEFT JOIN exact_parsed e ON t.query = e.k
+  FROM targets t LEFT JOIN exact_parsed e ON t.query = e.k AND t.query <> ''
 ),
 upper_best AS (
   SELECT k, lat, lon FROM (
@@ -356,7 +356,7 @@ retry AS (
   SELECT location_id, lat, lon, 1 AS pass FROM lookup WHERE found
   UNION ALL
   SELECT l.location_id, u.lat, u.lon, CASE WHEN u.lat IS NOT NULL THEN 2 END AS pass
-  FROM lookup l LEFT JOIN upper_parsed u ON upper(l.query) = u.k WHERE NOT l.found
+  FROM lookup l LEFT JOIN upper_parsed u ON upper(l.query) = u.k AND l.query <> '' WHERE NOT l.found
 ),
 merged AS (
   SELECT p.location_id, p.address, p.name,
@@ -405,7 +405,7 @@ m{n} AS (
 ),
 hit{n} AS (
   SELECT p.location_id, m.plat AS lat, m.plon AS lon
-  FROM pending{n - 1} p JOIN m{n} m ON {form('p.query')} = m.k
+  FROM pending{n - 1} p JOIN m{n} m ON {form('p.query')} = m.k AND {form('p.query')} <> ''
   WHERE m.points = 1 AND m.plat IS NOT NULL AND m.plon IS NOT NULL
 ),
 pending{n} AS (SELECT * FROM pending{n - 1} WHERE location_id NOT IN (SELECT location_id FROM hit{n}))"""

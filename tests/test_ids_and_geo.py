@@ -148,3 +148,13 @@ def test_fallback_chain_loosens_forms(spark):
     )
     got = {r.location_id: (r.lat, r.lon, r.stage) for r in geocode.geocode_fallback_chain(places, gaz).collect()}
     assert got == {1: (-22.9, -43.2, 4), 2: (-22.8, -43.3, 3)}
+
+
+def test_missing_address_matches_nothing(spark):
+    # A made-up gazetteer that holds an empty address.
+    gaz = spark.createDataFrame([("", 1, "-22.9", "-43.2", "exato")], "address string, rank int, lat string, lon string, match_kind string")
+    places = spark.createDataFrame([(1, None, "P", None, None)], "location_id long, address string, name string, lat double, lon double")
+    retry = geocode.geocode_retry(geocode.geocode_lookup(places, gaz), gaz).collect()
+    assert [(r.location_id, r.lat, r.lon, r["pass"]) for r in retry] == [(1, None, None, None)]
+    chain = geocode.geocode_fallback_chain(places, gaz).collect()
+    assert [(r.location_id, r.stage) for r in chain] == [(1, None)]
