@@ -126,3 +126,11 @@ def test_normalized_address_ignores_case_space_and_form(spark):
     # Made-up spellings of one address: NFC, NFD with a no-break space, lower case with a trailing space.
     df = spark.createDataFrame([("RUA JO\u00c3O  1",), ("RUA JOA\u0303O\u00a01",), ("rua jo\u00e3o 1 ",)], "a string")
     assert {r.n for r in df.select(text.normalized_address("a").alias("n")).collect()} == {"RUA JOÃO 1"}
+
+
+def test_flat_distance_matches_the_offset_metric(spark):
+    df = spark.createDataFrame([(-22.9, -43.2, -22.9001, -43.2002)], "a double, b double, c double, d double")
+    got = df.select(geo.flat_distance_m("a", "b", "c", "d").alias("m")).first().m
+    dy = (-22.9001 + 22.9) * 111000
+    dx = (-43.2002 + 43.2) * 111000 * math.cos(math.radians(-22.9))
+    assert abs(got - math.hypot(dx, dy)) < 1e-9
