@@ -82,13 +82,12 @@ def sort_summary(summary: DataFrame) -> DataFrame:
     """Rank candidates by id compared as text, a null id first; ``rank`` is the 1-based position.
 
     The ranking uses the range-partitioned dense numbering, so it needs no
-    single-partition window.
+    single-partition window. The sort key puts a null id (as ``''``) before every
+    id (prefixed with ``\x01``, which keeps their binary order).
     """
-    has_null = summary.where(F.col(CANDIDATE).isNull()).limit(1).count() > 0
-    ranked = dense_ids(summary, CANDIDATE, id_col="rank", start=2 if has_null else 1)
-    if has_null:
-        ranked = ranked.unionByName(summary.where(F.col(CANDIDATE).isNull()).withColumn("rank", F.lit(1).cast("long")))
-    return ranked
+    key = F.when(F.col(CANDIDATE).isNull(), F.lit("")).otherwise(F.concat(F.lit("\u0001"), F.col(CANDIDATE)))
+    ranked = dense_ids(summary.withColumn("_sort_key", key), "_sort_key", id_col="rank")
+    return ranked.drop("_sort_key")
 
 
 def project_results(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -158,3 +158,11 @@ def test_missing_address_matches_nothing(spark):
     assert [(r.location_id, r.lat, r.lon, r["pass"]) for r in retry] == [(1, None, None, None)]
     chain = geocode.geocode_fallback_chain(places, gaz).collect()
     assert [(r.location_id, r.stage) for r in chain] == [(1, None)]
+
+
+def test_sort_summary_puts_a_null_id_first(spark):
+    from ballotmap.operators.summary import sort_summary
+
+    df = spark.createDataFrame([("9", 1), (None, 2), ("10", 3), ("-1", 4), ("", 5)], "sq_candidato string, total_votes long")
+    got = {r.sq_candidato: r.rank for r in sort_summary(df).collect()}
+    assert got == {None: 1, "": 2, "-1": 3, "10": 4, "9": 5}
