@@ -79,5 +79,5 @@ def shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mixture takes of each document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return planned_copies(docs).select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    planned = planned_copies(read_table(spark, data_dir, "documents"), keep=("doc_id",))
+    return planned.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

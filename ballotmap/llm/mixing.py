@@ -30,10 +30,12 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...], most: float) -> D
     return levels.select("source", "source_size", F.when(F.col("free"), final * F.col("weight")).otherwise(F.col("top")).alias("target"))
 
 
-def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: float = 3.0, seed: int = 0) -> DataFrame:
+def planned_copies(
+    docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: float = 3.0, seed: int = 0, keep: tuple[str, ...] = ("*",)
+) -> DataFrame:
     """Return (row, size, source_size, target, copies) for every row of ``docs`` (doc_id, text, source, ...).
 
-    ``row`` holds the input columns. Within a source every document expects target / source_size
+    ``row`` holds the input columns named in ``keep``; without the text, far less is shuffled. Within a source every document expects target / source_size
     copies. Documents stand in order of size; the running sum of their expected copies plus one
     random offset gives a copy for each whole number that it crosses. So the copies of a source hold
     about its target of words, and no document is taken more than ``most`` times (rounded up). The
@@ -43,7 +45,7 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most:
     Rows are numbered along one range partitioning, so a large source is spread over many tasks.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select(F.struct("*").alias("row"), size.alias("size"), F.col("source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie"))
+    sized = docs.select(F.struct(*keep).alias("row"), size.alias("size"), F.col("source"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("tie"))
     order = ["source", "size", "tie"]
     placed = sized.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "size", "source", F.monotonically_increasing_id().alias("place"))
     placed = materialize(placed, "placed").withColumn("part", F.shiftright("place", 33))

@@ -197,4 +197,5 @@ def read_token_ids(spark: SparkSession, manifest: DataFrame) -> DataFrame:
 
     shards = manifest.alias("m").join(manifest.alias("e"), F.expr("m.part = e.part and e.shard < m.shard"), "left")
     shards = shards.groupBy("m.part", "m.shard", "m.path", "m.width").agg(F.coalesce(F.sum("e.ids"), F.lit(0)).alias("earlier"))
-    return shards.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    # One task for each writing task: adaptive execution would put these few small rows into a single one.
+    return shards.repartition(max(len(parts), 1)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

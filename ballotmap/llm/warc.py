@@ -26,6 +26,7 @@ MAGIC = b"\x1f\x8b\x08"
 #: An archive file is closed after so many bytes.
 FILE_BYTES = 1 << 30
 READ_BYTES = 1 << 20
+MOST_TASKS = 100_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload string"
 
@@ -155,7 +156,7 @@ def _parsed(content: bytes, with_payload: bool) -> tuple:
     )
 
 
-def read_archives(manifest: DataFrame, range_bytes: int = 1 << 26, with_payload: bool = True) -> DataFrame:
+def read_archives(manifest: DataFrame, range_bytes: int = 1 << 25, with_payload: bool = True) -> DataFrame:
     """Read all records of the archives in ``manifest`` (path, bytes, ...), in ranges of ``range_bytes``.
 
     Returns (page_id, payload_bytes, payload_digest, record_type, refers_to, url, payload). Size and
@@ -177,4 +178,5 @@ def read_archives(manifest: DataFrame, range_bytes: int = 1 << 26, with_payload:
                     yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held, strict=True), schema, strict=True)], schema=schema)
 
     ranges = manifest.where("bytes > 0").select("path", F.explode(F.expr(f"sequence(0L, bytes - 1, {range_bytes}L)")).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORD)
+    # One task for each range: adaptive execution would put these few small rows into a single one.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS)).mapInArrow(read, _RECORD)
