@@ -31,7 +31,9 @@ SAMPLE = 64
 #: A shard is closed after so many ids.
 SHARD_IDS = 1 << 26
 #: A worker remembers the ids of pieces up to so many characters in all.
-REMEMBERED_CHARS = 16_000_000
+REMEMBERED_CHARS = 6_000_000
+#: So many pieces are encoded as one text.
+JOINED = 64
 MANIFEST = "part int, shard int, path string, docs long, ids long, width int"
 _ENCODERS: dict[int, PieceEncoder] = {}
 
@@ -95,23 +97,44 @@ class PieceEncoder:
         spec = json.loads(vocabulary)
         before = spec["pre_tokenizer"] or {}
         self.cut = pieces if before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec["normalizer"] else lambda text: [text]
+        sizes = [(i, len(token)) for token, i in spec["model"]["vocab"].items()] + [(t["id"], len(t["content"].encode())) for t in spec["added_tokens"]]
+        self.bytes = np.zeros(max(i for i, _ in sizes) + 1, np.int64)
+        for i, size in sizes:
+            self.bytes[i] = size
         self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces that can follow one another in runs, and the others alone.
+
+        A byte-level token's name has a character for each of its bytes, so the ids of a run fall
+        into those of its pieces by length.
+        """
+        runs = [p for p in new if p[:1] == " " and not p[-1].isspace()] if self.cut is pieces else []
+        alone = list(set(new).difference(runs))
+        found = self.tokenizer.encode_batch_fast(["".join(runs[k : k + JOINED]) for k in range(0, len(runs), JOINED)] + alone, add_special_tokens=False)
+        kind, chunks = f"<u{self.width}", -(-len(runs) // JOINED)
+        for piece, e in zip(alone, found[chunks:], strict=True):
+            self.known[piece] = np.array(e.ids, kind).tobytes()
+        if runs:
+            ids = np.concatenate([np.array(e.ids, kind) for e in found[:chunks]])
+            ends = np.cumsum(np.fromiter((len(p.encode()) for p in runs), np.int64, len(runs)))
+            cuts = ((np.searchsorted(np.cumsum(self.bytes[ids]), ends) + 1) * self.width).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(runs, (packed[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
         cut = [self.cut(t) for t in texts]
-        if self.held > REMEMBERED_CHARS:
-            self.known, self.held = {}, 0
         new = list(set().union(*cut).difference(self.known))
-        ids = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-        packed = np.fromiter((i for x in ids for i in x), f"<u{self.width}").tobytes()
-        at = 0
-        for piece, own in zip(new, ids, strict=True):
-            end = at + len(own) * self.width
-            self.known[piece] = packed[at:end]
-            at = end
-        self.held += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        self._learn(new)
+        out = [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        if self.held < REMEMBERED_CHARS:
+            self.held += sum(map(len, new))
+        else:  # what came first, and so is likely to be frequent, stays
+            for piece in new:
+                del self.known[piece]
+        return out
 
 
 def write_token_ids(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int = 0) -> DataFrame:
@@ -143,11 +166,11 @@ def write_token_ids(docs: DataFrame, vocabulary_path: str, folder: str, end_id:
             return pa.record_batch([pa.array([x]) for x in (part, shard, path, len(doc_ids), ends[-1], encoder.width)], ["part", "shard", "path", "docs", "ids", "width"])
 
         for batch in batches:
-            for start in range(0, len(batch), 256):
+            for start in range(0, len(batch), 1024):
                 if out is None:
                     path, doc_ids, ends = f"{folder}/{part:06d}-{shard:04d}-{uuid.uuid4().hex}", [], [0]
                     out = create_file(f"{path}.ids")
-                rows = batch.slice(start, 256)
+                rows = batch.slice(start, 1024)
                 doc_ids += rows.column(0).to_pylist()
                 for packed in encoder.encode(rows.column(1).to_pylist()):
                     out.write(packed + end)
