@@ -9,9 +9,10 @@ The steps:
 2. Each class gets a prefix. Where its shingles are frequent, so that many candidates are to be
    expected, the prefix is longer and more shared shingles are asked for. Classes that share too
    few with all others drop out without any pair being made.
-3. The rest are packed into blocks of documents that share a shingle. Two blocks are compared
-   whole if any two of their documents share a prefix shingle. A comparison returns a spanning
-   forest of the links it finds, so a large group of copies never becomes a list of pairs.
+3. The rest are packed into blocks of documents that share a shingle, and each block is compared
+   with itself. Two blocks are compared if a prefix shingle of both still belongs to documents that
+   are not in one group. A comparison returns a spanning forest of the links it finds, so a large
+   group of copies never becomes a list of pairs.
 4. Connected components of these links are the groups.
 """
 
@@ -211,15 +212,6 @@ def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int) ->
     placed = materialize(placed, "placed")
     blocks = _sets(docs, placed, width).groupBy("block").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
     blocks = materialize(blocks, "blocks")
-    seen = candidates.select("doc_id", "shingle").join(placed, "doc_id").select("shingle", "block").distinct()
-    pairs = (
-        seen.alias("x").join(seen.alias("y"), F.expr("x.shingle = y.shingle and x.block < y.block"))
-        .select(F.col("x.block").alias("block"), F.col("y.block").alias("other")).distinct()
-    )
-    across = pairs.join(blocks, "block").select("other", F.col("members").alias("one")).join(
-        blocks.select(F.col("block").alias("other"), F.col("members").alias("two")), "other").select("one", "two")
-    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("one"), F.lit(None).cast(blocks.schema["members"].dataType).alias("two"))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
@@ -228,7 +220,24 @@ def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int) ->
                 links += _forest(one, two or one, percent, two is None)
             yield pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
-    return across.union(within).mapInArrow(compare, "a long, b long")
+    kind = blocks.schema["members"].dataType
+    within = blocks.where(F.size("members") > 1).select(F.col("members").alias("one"), F.lit(None).cast(kind).alias("two"))
+    links = materialize(within.mapInArrow(compare, "a long, b long"), "links")
+
+    # Most groups are whole now. Blocks are compared where a shared shingle still spans two of them.
+    groups = connected_components(links)
+    seen = candidates.select("doc_id", "shingle").join(placed, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+    seen = seen.select("doc_id", "shingle", "block", F.coalesce("component", "doc_id").alias("own"))
+    split = seen.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("shingle")
+    seen = materialize(seen.join(split, "shingle"), "split")
+    rest = seen.select("doc_id").distinct().join(blocks.select("block", F.inline("members")), "doc_id")
+    rest = materialize(rest.groupBy("block").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")), "blocks")
+    spans = seen.groupBy("shingle", "block").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+    differ = F.expr("x.shingle = y.shingle and x.block < y.block and least(x.low, y.low) != greatest(x.high, y.high)")
+    pairs = spans.alias("x").join(spans.alias("y"), differ).select(F.col("x.block").alias("block"), F.col("y.block").alias("other")).distinct()
+    across = pairs.join(rest, "block").select("other", F.col("members").alias("one"))
+    across = across.join(rest.select(F.col("block").alias("other"), F.col("members").alias("two")), "other").select("one", "two")
+    return links.union(across.mapInArrow(compare, "a long, b long"))
 
 
 def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
