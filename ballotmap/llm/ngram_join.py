@@ -10,8 +10,8 @@ The steps:
    expected, the prefix is longer and more shared shingles are asked for. Classes that share too
    few with all others drop out without any pair being made.
 3. The rest are packed into blocks of documents that share a shingle, and each block is compared
-   with itself. Two blocks are compared if a prefix shingle of both still belongs to documents that
-   are not in one group. A comparison returns a spanning forest of the links it finds, so a large
+   with itself. Two blocks are compared if they share as many prefix shingles as asked for, not
+   counting those of documents that are in one group already. A comparison returns a spanning forest of the links it finds, so a large
    group of copies never becomes a list of pairs.
 4. Connected components of these links are the groups.
 """
@@ -48,19 +48,31 @@ def _least_overlap(size, percent: int):
     return (size * percent + 99) // 100
 
 
-def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles (ascending) and their document counts, from all documents."""
+_SURVEY = "doc_id long, size long, mark_a long, mark_b long, shingle long, n long"
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _survey(docs: DataFrame, width: int) -> DataFrame:
+    """One pass over all texts: a row for each document and, with a shingle, counts of recurring shingles.
+
+    A document's row has the size of its set and two hashes of the whole set.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
             shingle, n = np.unique(np.concatenate(held), return_counts=True)
-            keep = n > 1
-            return pa.record_batch({"shingle": shingle[keep].view(np.int64), "n": n[keep]})
+            shingle, n = shingle[n > 1].view(np.int64), n[n > 1]
+            none = pa.nulls(len(n), pa.int64())
+            return pa.record_batch([none] * 4 + [pa.array(shingle), pa.array(n)], ["doc_id", "size", "mark_a", "mark_b", "shingle", "n"])
 
         for batch in batches:
-            for _, hashes, _ in shingle_sets(batch.column(0), width):
+            for row, hashes, sizes in shingle_sets(batch.column(1), width):
+                ends = np.cumsum(sizes)
+                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(k)), dtype=np.uint64)]) for k in (0, 1)]
+                marks = [pa.array((x[ends] - x[ends - sizes]).view(np.int64)) for x in sums]
+                none = pa.nulls(len(sizes), pa.int64())
+                yield pa.record_batch([batch.column(0).slice(row, len(sizes)), pa.array(sizes.astype(np.int64)), *marks, none, none], ["doc_id", "size", "mark_a", "mark_b", "shingle", "n"])
                 held.append(hashes)
                 size += len(hashes)
                 if size > 8_000_000:
@@ -69,8 +81,13 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
         if held:
             yield counted()
 
+    return docs.select("doc_id", "text").mapInArrow(rows, _SURVEY)
+
+
+def frequent_shingles(survey: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles (ascending) and their document counts, from all documents."""
     top = (
-        docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        survey.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
         .where(F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
     )
     shingle, n = top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
@@ -78,9 +95,8 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     return shingle[order], n[order]
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size of its set, two hashes of the whole set, and its ordered prefix."""
-    frequent, counts = frequent_shingles(docs, width)
+def _prefixes(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """(doc_id, size, add, prefix): the size of each document's set and its prefix in the global order."""
     rank = np.empty(len(counts), np.int64)
     rank[np.lexsort((frequent, counts))] = np.arange(len(counts))
 
@@ -93,8 +109,6 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 else:
                     at, common = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
                 ends = np.cumsum(sizes)
-                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(s)), dtype=np.uint64)]) for s in (0, 1)]
-                marks = [(s[ends] - s[ends - sizes]).view(np.int64) for s in sums]
                 prefixes, adds = [], []
                 for size, end in zip(sizes.tolist(), ends.tolist(), strict=True):
                     own, hot = hashes[end - size : end], common[end - size : end]
@@ -113,28 +127,29 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 lengths = np.fromiter(map(len, prefixes), np.int64, len(prefixes))
                 values = np.concatenate(prefixes).view(np.int64)
                 yield pa.record_batch({
-                    "doc_id": batch.column(0).slice(row, len(sizes)), "size": sizes.astype(np.int64), "mark_a": marks[0], "mark_b": marks[1],
+                    "doc_id": batch.column(0).slice(row, len(sizes)), "size": sizes.astype(np.int64),
                     "add": pa.array(adds, pa.int32()),
                     "prefix": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values),
                 })
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, mark_a long, mark_b long, add int, prefix array<long>")
+    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, size long, add int, prefix array<long>")
 
 
 def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, size, shingle): shared shingles in the shortest prefix of each class that shares enough of its own."""
-    spare = lambda size: size - F.floor((size * percent + 99) / 100)
-    rows = classes.select("doc_id", "size", "add", F.posexplode("prefix").alias("place", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("add").alias("least_add")).where("n > 1")
-    met = rows.join(shared.drop("n"), "shingle")
-    # A partner may be shorter and may have asked for fewer shared shingles; the lower demand holds.
-    shortest = F.floor((F.col("size") * percent + 99) / 100)
-    demand = 1 + F.floor(spare(shortest) * F.least("add", F.min("least_add")) / 100)
-    return (
-        met.groupBy("doc_id", "size", "add")
-        .agg(F.count("*").alias("n"), demand.alias("demand"), F.collect_list(F.when(F.col("place") <= spare(F.col("size")), F.col("shingle"))).alias("shingles"))
-        .where("n >= demand").select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    )
+    """(doc_id, size, need, shingle): prefix shingles that recur, of each class with enough of them.
+
+    ``need`` is the number of prefix shingles that the class shares with any partner that asks for
+    as many.
+    """
+    least = lambda size: F.floor((size * percent + 99) / 100)
+    need = lambda size, add: 1 + F.floor((size - least(size)) * add / 100)
+    shared = classes.select("add", F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"), F.min("add").alias("add")).where("n > 1")
+    met = classes.select("doc_id", F.explode("prefix").alias("shingle")).join(shared.select("shingle", "add"), "shingle")
+    met = met.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("add").alias("least_add"), F.collect_list("shingle").alias("shingles"))
+    sizes = classes.select("doc_id", "size", need(F.col("size"), F.col("add")).alias("need"), "add")
+    # A partner may be shorter and may ask for fewer shared shingles; the lower demand holds.
+    kept = met.join(sizes, "doc_id").where(F.col("n") >= need(least(F.col("size")), F.least("add", "least_add")))
+    return kept.select("doc_id", "size", "need", F.explode("shingles").alias("shingle"))
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -226,17 +241,18 @@ def _links(candidates: DataFrame, docs: DataFrame, width: int, percent: int) ->
 
     # Most groups are whole now. Blocks are compared where a shared shingle still spans two of them.
     groups = connected_components(links)
-    seen = candidates.select("doc_id", "shingle").join(placed, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
-    seen = seen.select("doc_id", "shingle", "block", F.coalesce("component", "doc_id").alias("own"))
+    seen = candidates.select("doc_id", "need", "shingle").join(placed, "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")
+    seen = seen.select("need", "shingle", "block", F.coalesce("component", "doc_id").alias("own"))
     split = seen.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("shingle")
-    seen = materialize(seen.join(split, "shingle"), "split")
-    rest = seen.select("doc_id").distinct().join(blocks.select("block", F.inline("members")), "doc_id")
-    rest = materialize(rest.groupBy("block").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")), "blocks")
-    spans = seen.groupBy("shingle", "block").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+    spans = seen.join(split, "shingle").groupBy("shingle", "block").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.min("need").alias("need"))
+    spans = materialize(spans, "spans")
     differ = F.expr("x.shingle = y.shingle and x.block < y.block and least(x.low, y.low) != greatest(x.high, y.high)")
-    pairs = spans.alias("x").join(spans.alias("y"), differ).select(F.col("x.block").alias("block"), F.col("y.block").alias("other")).distinct()
-    across = pairs.join(rest, "block").select("other", F.col("members").alias("one"))
-    across = across.join(rest.select(F.col("block").alias("other"), F.col("members").alias("two")), "other").select("one", "two")
+    pairs = spans.alias("x").join(spans.alias("y"), differ).groupBy(F.col("x.block").alias("block"), F.col("y.block").alias("other"))
+    pairs = pairs.agg(F.count("*").alias("n"), F.min(F.least("x.need", "y.need")).alias("need")).where("n >= need").select("block", "other")
+    pairs = materialize(pairs, "pairs")
+    met = materialize(blocks.join(pairs.select("block").union(pairs.select("other")).distinct(), "block", "left_semi"), "blocks")
+    across = pairs.join(met, "block").select("other", F.col("members").alias("one"))
+    across = across.join(met.select(F.col("block").alias("other"), F.col("members").alias("two")), "other").select("one", "two")
     return links.union(across.mapInArrow(compare, "a long, b long"))
 
 
@@ -250,13 +266,15 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = materialize(_prefixes(docs, width, percent), "prefixes")
+    survey = materialize(_survey(docs, width), "survey")
+    rows = survey.where("size is not null").select("doc_id", "size", "mark_a", "mark_b")
     mark = ["size", "mark_a", "mark_b"]
     known = rows.where("size > 0 and doc_id is not null")
-    classes = known.groupBy(*mark).agg(F.min("doc_id").alias("first"), F.min_by(F.struct("add", "prefix"), "doc_id").alias("own"))
-    classes = materialize(classes.select(*mark, "first", "own.*"), "classes")
-    candidates = materialize(_candidates(classes.withColumnRenamed("first", "doc_id"), percent), "candidates")
-    copies = known.select("doc_id", *mark).join(classes.select(*mark, "first"), mark).where("doc_id != first").select("doc_id", "first")
+    firsts = materialize(known.groupBy(*mark).agg(F.min("doc_id").alias("first")), "firsts")
+    prefixes = _prefixes(docs, *frequent_shingles(survey), width, percent)
+    classes = materialize(prefixes.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "classes")
+    candidates = materialize(_candidates(classes, percent), "candidates")
+    copies = known.join(firsts, mark).where("doc_id != first").select("doc_id", "first")
     groups = connected_components(_links(candidates, docs, width, percent).union(copies))
     grouped = rows.select("doc_id", F.col("size").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
