@@ -133,22 +133,27 @@ def round_comparison(votes: DataFrame, office: str = "Prefeito") -> DataFrame:
     grouped = rows.groupBy(MUNICIPALITY, CANDIDATE, PLACE_KEY).agg(
         sum_or_zero(F.when(F.col("nr_turno") == 1, F.col(COUNT))).alias("votes_1"),
         sum_or_zero(F.when(F.col("nr_turno") == 2, F.col(COUNT))).alias("votes_2"),
+        F.max(F.col("nr_turno") == 2).alias("_second"),
     )
-    finalists = rows.where(F.col("nr_turno") == 2).select(MUNICIPALITY, CANDIDATE).distinct()
-    kept = grouped.join(finalists, on=[MUNICIPALITY, CANDIDATE], how="left_semi")
+    reached = F.max("_second").over(Window.partitionBy(MUNICIPALITY, CANDIDATE))
+    kept = grouped.where(F.col(CANDIDATE).isNotNull()).withColumn("_reached", reached).where("_reached").drop("_second", "_reached")
     return kept.withColumn("change", (F.col("votes_2") - F.col("votes_1")).cast("long"))
 
 
 def office_totals_by_municipality(votes: DataFrame, invalid: tuple[str, ...] = INVALID_BALLOTS) -> DataFrame:
     """Votes, valid votes, sections, places and candidates per municipality, round and office."""
-    rows = with_place_key(votes)
     candidate = F.when(~F.col(CANDIDATE).isin(*PLACEHOLDER_IDS), F.col(CANDIDATE))
-    return rows.groupBy(MUNICIPALITY, "nr_turno", OFFICE).agg(
+    # The distinct counts copy every row three times, so rows are summed by what they count first.
+    rows = with_place_key(votes).groupBy(MUNICIPALITY, "nr_turno", OFFICE, "nr_zona", "nr_secao", PLACE_KEY, candidate.alias(CANDIDATE)).agg(
         sum_or_zero(COUNT).alias("votes"),
         sum_or_zero(F.when(is_valid_ballot(BALLOT, invalid), F.col(COUNT))).alias("valid"),
+    )
+    return rows.groupBy(MUNICIPALITY, "nr_turno", OFFICE).agg(
+        sum_or_zero("votes").alias("votes"),
+        sum_or_zero("valid").alias("valid"),
         F.count_distinct("nr_zona", "nr_secao").cast("long").alias("sections"),
         F.count_distinct(PLACE_KEY).cast("long").alias("places"),
-        F.count_distinct(candidate).cast("long").alias("candidates"),
+        F.count_distinct(CANDIDATE).cast("long").alias("candidates"),
     )
 
 

@@ -145,7 +145,7 @@ def null_key_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(invalid_ballot_pattern: str = r"^([0-9]{2}|[0-9]{5})$"):
+def rejection_reason(invalid_ballot_pattern: str = r"\A([0-9]{2}|[0-9]{5})\z"):
     """The first failed check of a vote row, or null when the row is usable."""
     return (
         F.when(F.col(MUNICIPALITY).isNull(), F.lit("null_municipality"))

@@ -222,9 +222,10 @@ BALLOT_LABEL_SQL = (
     "SELECT sq_candidato, nr_votavel, qt_votos, coalesce(registry_label, CASE WHEN nr_votavel = '95' THEN 'BRANCO' "
     "WHEN nr_votavel = '96' THEN 'NULO' ELSE 'Legenda: ' || party_pair END) AS label FROM (" + _LABELLED_ROWS + ")"
 )
-PARTY_LABEL_SQL = (
+PARTY_LABEL_SQL = _with(HOT_ROWS, REGISTRY) + (
     "SELECT sq_candidato, nr_votavel, nm_votavel, CASE WHEN nr_votavel IN ('95','96') THEN 'BRANCO/NULO' "
-    "ELSE coalesce(nullif(party_pair, ''), nm_votavel) END AS party FROM (" + _LABELLED_ROWS + ")"
+    "ELSE coalesce(nullif(p.label, ''), nm_votavel) END AS party FROM hot h "
+    "LEFT JOIN parties p ON substr(h.nr_votavel, 1, 2) = p.nr_partido AND h.nr_votavel NOT IN ('95','96')"
 )
 CANDIDATE_LABEL_SQL = (
     "SELECT DISTINCT sq_candidato, nm_urna_candidato, nr_candidato, sg_partido, "

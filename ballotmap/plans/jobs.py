@@ -269,7 +269,7 @@ def ballot_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party each raw vote row of the capital counts for."""
-    rows = _labelled_rows(spark, data_dir)
+    rows = join_party_prefix(_hot_votes(spark, data_dir), T.distinct_parties(_hot_registry(spark, data_dir)))
     return rows.select(
         "sq_candidato", "nr_votavel", "nm_votavel", party_label("nr_votavel", "party_pair", "nm_votavel").alias("party")
     )
@@ -543,8 +543,12 @@ def duplicate_return_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_vote_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vote rows set aside before tabulation, with the first failed check; written to a quarantine table."""
-    _, rejected = split_vote_returns(tables.section_votes(spark, data_dir))
+    """Vote rows set aside before tabulation, with the first failed check.
+
+    Two tables are written: the accepted rows, unchanged, and the quarantine that is returned.
+    """
+    accepted, rejected = split_vote_returns(tables.section_votes(spark, data_dir))
+    accepted.write.parquet(scratch_path(spark, "accepted"))
     rejected = rejected.select(
         "dt_carga", "cd_municipio", "nr_zona", "nr_secao", "ds_cargo", "nr_votavel", "sq_candidato", "qt_votos", "reason"
     )

@@ -67,11 +67,11 @@ class ChangelogTable:
         return f"{self.path}/epoch={epoch}"
 
     def write_batch(self, batch: DataFrame, epoch: int) -> None:
-        """Append one micro-batch's changed rows; a batch already committed is skipped."""
+        """Write one micro-batch's changed rows; a committed batch is skipped, a half-written one replaced."""
         target = self.epoch_path(epoch)
         if _path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
-        batch.write.mode("append").parquet(target)
+        batch.write.mode("overwrite").parquet(target)
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
         """The latest row of every key (an empty table when no micro-batch has been written)."""
