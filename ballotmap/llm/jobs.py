@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,12 @@ def linked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonyms_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with their personal values replaced; the key comes from the session's settings."""
-    key = spark.conf.get("spark.ballotmap.pseudonymKey", "change-me")
+    """Documents with their personal values replaced.
+
+    The key is the session's setting spark.ballotmap.pseudonymKey. Without it each run draws a new one,
+    so that pseudonyms agree within the run only.
+    """
+    key = spark.conf.get("spark.ballotmap.pseudonymKey", None) or secrets.token_hex()
     return pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
