@@ -29,7 +29,7 @@ def _vocabulary() -> str:
 def token_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents, read them back and return where each document lies."""
     manifest = write_token_ids(read_table(spark, data_dir, "documents"), _vocabulary(), scratch_path(spark, "token-ids"))
-    return read_token_ids(spark, manifest).drop("ids")
+    return read_token_ids(spark, manifest, with_ids=False)
 
 
 def benchmark_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

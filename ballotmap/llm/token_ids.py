@@ -11,6 +11,7 @@ reading the others.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import uuid
 import zlib
@@ -92,6 +93,8 @@ class PieceEncoder:
     """Ids of whole texts as packed integers; recurring pieces of text are encoded once."""
 
     def __init__(self, vocabulary: str):
+        # A task has one core; the library would start a thread for each core of the machine in every worker.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         spec = json.loads(vocabulary)
@@ -188,11 +191,12 @@ def write_token_ids(docs: DataFrame, vocabulary_path: str, folder: str, end_id:
 _MANIFEST = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("path", pa.string()), ("docs", pa.int64()), ("ids", pa.int64()), ("width", pa.int32())])
 
 
-def read_token_ids(spark: SparkSession, manifest: DataFrame) -> DataFrame:
+def read_token_ids(spark: SparkSession, manifest: DataFrame, with_ids: bool = True) -> DataFrame:
     """Read the shards of a written manifest back: (doc_id, start, n_tokens, ids_crc32, ids).
 
     ``start`` is the number of ids before the document over all shards, ``ids`` its ids as packed
-    little-endian unsigned 32-bit integers and ``ids_crc32`` their checksum.
+    little-endian unsigned 32-bit integers and ``ids_crc32`` their checksum. Without ``with_ids`` all
+    ids are read and checked, but the column ids is left out.
     """
     # One row for each task that wrote; the sums fit any driver.
     parts = manifest.groupBy("part").agg(F.sum("ids").alias("ids")).orderBy("part").collect()
@@ -213,12 +217,13 @@ def read_token_ids(spark: SparkSession, manifest: DataFrame) -> DataFrame:
                         cuts = ends[k : k + 257]
                         ids = np.frombuffer(f.read(int(cuts[-1] - cuts[0]) * row["width"]), f"<u{row['width']}").astype("<u4").tobytes()
                         own = [ids[a:b] for a, b in zip(((cuts[:-1] - cuts[0]) * 4).tolist(), ((cuts[1:] - cuts[0]) * 4).tolist(), strict=True)]
-                        yield pa.record_batch({
+                        columns = {
                             "doc_id": pa.array(doc_ids[k : k + 256], pa.int64()), "start": first + cuts[:-1], "n_tokens": np.diff(cuts),
-                            "ids_crc32": pa.array(map(zlib.crc32, own), pa.int64()), "ids": pa.array(own, pa.binary()),
-                        })
+                            "ids_crc32": pa.array(map(zlib.crc32, own), pa.int64()),
+                        }
+                        yield pa.record_batch(columns | ({"ids": pa.array(own, pa.binary())} if with_ids else {}))
 
     shards = manifest.alias("m").join(manifest.alias("e"), F.expr("m.part = e.part and e.shard < m.shard"), "left")
     shards = shards.groupBy("m.part", "m.shard", "m.path", "m.width").agg(F.coalesce(F.sum("e.ids"), F.lit(0)).alias("earlier"))
     # One task for each writing task: adaptive execution would put these few small rows into a single one.
-    return shards.repartition(max(len(parts), 1)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return shards.repartition(max(len(parts), 1)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids)
