@@ -184,14 +184,14 @@ def candidate_swing_by_zone(votes: DataFrame, office: str = "Prefeito", invalid:
     without valid votes in a round has a null share for it.
     """
     rows = votes.where((F.col(OFFICE) == office) & F.col(MUNICIPALITY).isNotNull() & is_valid_ballot(BALLOT, invalid))
-    zone_key = [MUNICIPALITY, "nr_zona"]
-    per_candidate = rows.groupBy(*zone_key, CANDIDATE).agg(
+    per_candidate = rows.groupBy(MUNICIPALITY, "nr_zona", CANDIDATE).agg(
         sum_or_zero(F.when(F.col("nr_turno") == 1, F.col(COUNT))).alias("_v1"),
         sum_or_zero(F.when(F.col("nr_turno") == 2, F.col(COUNT))).alias("_v2"),
+        F.max(F.col("nr_turno") == 2).alias("_second"),
     )
-    zone_totals = per_candidate.groupBy(*zone_key).agg(F.sum("_v1").alias("_t1"), F.sum("_v2").alias("_t2"))
-    finalists = rows.where(F.col("nr_turno") == 2).select(MUNICIPALITY, CANDIDATE).distinct()
-    joined = per_candidate.join(finalists, on=[MUNICIPALITY, CANDIDATE], how="left_semi").join(zone_totals, on=zone_key)
+    zone, everywhere = Window.partitionBy(MUNICIPALITY, "nr_zona"), Window.partitionBy(MUNICIPALITY, CANDIDATE)
+    joined = per_candidate.withColumn("_t1", F.sum("_v1").over(zone)).withColumn("_t2", F.sum("_v2").over(zone))
+    joined = joined.where(F.col(CANDIDATE).isNotNull()).withColumn("_reached", F.max("_second").over(everywhere)).where("_reached")
     share1 = F.try_divide(F.col("_v1").cast("double"), F.col("_t1").cast("double")) * F.lit(100.0)
     share2 = F.try_divide(F.col("_v2").cast("double"), F.col("_t2").cast("double")) * F.lit(100.0)
     return joined.select(

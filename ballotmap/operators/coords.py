@@ -8,7 +8,7 @@ aggregate combines map-side and the join can be split by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballotmap.functions.geo import (
@@ -155,18 +155,19 @@ def street_and_district(address: str = "address"):
     return street, district
 
 
-def impute_missing_coordinates(located: DataFrame, id_col: str = "location_id") -> DataFrame:
+def impute_missing_coordinates(located: DataFrame, id_col: str = "location_id", trusted: Column | None = None) -> DataFrame:
     """Estimate coordinates of places without a point from located places nearby in the address.
 
     A place without coordinates takes the mean point of located places on the
     same street and neighbourhood; failing that, on the same street; failing
     that, in the same neighbourhood. ``method`` names the level used, null when
-    none applies. Located places keep their own point with method 'located'.
+    none applies. Located places keep their own point with method 'located'. Only points for which
+    ``trusted`` holds enter the means; by default all do.
     """
     street, district = street_and_district()
     rows = located.withColumn("_street", street).withColumn("_district", district)
     has_point = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    known = rows.where(has_point)
+    known = rows.where(has_point if trusted is None else has_point & trusted)
     levels = (
         ("street_district", ["_street", "_district"]),
         ("street", ["_street"]),
@@ -194,5 +195,5 @@ def impute_missing_coordinates(located: DataFrame, id_col: str = "location_id")
             .drop(f"_lat_{name}", f"_lon_{name}")
         )
     estimated = out.select(id_col, "lat", "lon", "method")
-    kept = known.select(id_col, "lat", "lon", F.lit("located").alias("method"))
+    kept = rows.where(has_point).select(id_col, "lat", "lon", F.lit("located").alias("method"))
     return kept.unionByName(estimated)

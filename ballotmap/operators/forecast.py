@@ -13,12 +13,13 @@ where they do not, it is near 0 and the projection falls back to the reported sh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotmap.functions.text import is_valid_ballot
-from ballotmap.operators.returns import latest_returns
+from ballotmap.operators.returns import CARRIED, RETURN_KEY, latest_returns
 from ballotmap.operators.tally import BALLOT, CANDIDATE, COUNT, MUNICIPALITY, OFFICE
+from ballotmap.session import materialize
 
 SECTION = (MUNICIPALITY, "nr_zona", "nr_secao")
 
@@ -46,31 +47,32 @@ def projected_final_share(
     """Per municipality and finalist: reported, projected and (for evaluation) final shares, in percent.
 
     ``cutoff`` is a timestamp; returns stamped after it are unknown to the
-    projection. Corrections and repeats are merged first (latest stamp wins).
+    projection. Corrections and repeats are merged first (latest stamp wins). Municipalities
+    without any return by then are left out.
     """
-    rows = returns.where(F.col(OFFICE) == office)
-    target = rows.where(F.col("nr_turno") == target_round)
-    known = _valid(latest_returns(target.where(F.col("dt_carga") <= F.lit(cutoff).cast("timestamp"))))
-    final = _valid(latest_returns(target))
-    finalists = final.select(MUNICIPALITY, CANDIDATE).distinct()
-
-    earlier = (
-        _valid(latest_returns(rows.where(F.col("nr_turno") == training_round)))
-        .join(finalists, on=[MUNICIPALITY, CANDIDATE], how="left_semi")
-        .groupBy(*SECTION, CANDIDATE)
-        .agg(F.sum(COUNT).alias("votes"))
-    )
-    reported = known.groupBy(*SECTION, CANDIDATE).agg(F.sum(COUNT).alias("votes"))
+    keys = [MUNICIPALITY, CANDIDATE]
+    race = returns.where((F.col(OFFICE) == office) & F.col("nr_turno").isin(target_round, training_round))
+    race = materialize(race.select(*RETURN_KEY, *CARRIED), "race")
+    target = race.where(F.col("nr_turno") == target_round)
+    per_section = lambda rows: _valid(latest_returns(rows)).groupBy(*SECTION, CANDIDATE).agg(F.sum(COUNT).alias("votes"))
+    reported = materialize(per_section(target.where(F.col("dt_carga") <= F.lit(cutoff).cast("timestamp"))), "reported")
+    first_round = materialize(per_section(race.where(F.col("nr_turno") == training_round)), "first-round")
+
+    # Where fewer than two candidates have been reported, the leaders of the earlier round fill up.
+    received = reported.select(*keys).distinct().withColumn("_received", F.lit(True))
+    leaders = first_round.groupBy(*keys).agg(F.sum("votes").alias("_v")).join(reported.select(MUNICIPALITY).distinct(), MUNICIPALITY, "left_semi")
+    order = Window.partitionBy(MUNICIPALITY).orderBy(F.col("_received").desc_nulls_last(), F.col("_v").desc_nulls_last(), CANDIDATE)
+    finalists = received.join(leaders, keys, "full_outer").withColumn("_rank", F.row_number().over(order))
+    finalists = materialize(finalists.where("_rank <= 2 or _received").select(*keys), "finalists")
+
+    earlier = first_round.join(finalists, on=keys, how="left_semi")
     reported_sections = reported.select(*SECTION).distinct()
     earlier_on_reported = earlier.join(reported_sections, on=list(SECTION), how="left_semi")
 
     s2_known = _shares(reported, "votes").withColumnRenamed("share", "reported_share")
     s1_known = _shares(earlier_on_reported, "votes").withColumnRenamed("share", "_s1_known")
     s1_all = _shares(earlier, "votes").withColumnRenamed("share", "_s1_all")
-    s_final = _shares(final.groupBy(*SECTION, CANDIDATE).agg(F.sum(COUNT).alias("votes")), "votes").withColumnRenamed(
-        "share", "final_share"
-    )
-    keys = [MUNICIPALITY, CANDIDATE]
+    s_final = _shares(per_section(target), "votes").withColumnRenamed("share", "final_share")
 
     # Section-level pairs (round-1 share x, round-2 share y), weighted by the section's round-2 valid votes.
     r2_total = reported.groupBy(*SECTION).agg(F.sum("votes").alias("_w"))
@@ -99,14 +101,16 @@ def projected_final_share(
     sxy = F.col("swxy") - F.col("swx") * F.col("swy") / F.col("sw")
     fit = fit.select(*keys, F.when(sxx > F.lit(1e-12), sxy / sxx).otherwise(F.lit(0.0)).alias("beta"))
     gap = F.coalesce(F.col("_s1_all") - F.col("_s1_known"), F.lit(0.0))
-    projected = F.col("reported_share") + F.coalesce(F.col("beta"), F.lit(0.0)) * gap
+    reported_share = F.coalesce("reported_share", F.lit(0.0))
+    projected = reported_share + F.coalesce(F.col("beta"), F.lit(0.0)) * gap
 
     sections_known = reported_sections.groupBy(MUNICIPALITY).agg(F.count(F.lit(1)).cast("long").alias("reported_sections"))
     sections_all = target.select(*SECTION).distinct().groupBy(MUNICIPALITY).agg(
         F.count(F.lit(1)).cast("long").alias("total_sections")
     )
     out = (
-        s2_known.join(s1_known, on=keys, how="left")
+        finalists.join(s2_known, on=keys, how="left")
+        .join(s1_known, on=keys, how="left")
         .join(s1_all, on=keys, how="left")
         .join(fit, on=keys, how="left")
         .join(s_final, on=keys, how="left")
@@ -116,7 +120,7 @@ def projected_final_share(
     return out.select(
         MUNICIPALITY,
         CANDIDATE,
-        (F.col("reported_share") * 100).alias("reported_share"),
+        (reported_share * 100).alias("reported_share"),
         (projected * 100).alias("projected_share"),
         (F.col("final_share") * 100).alias("final_share"),
         "reported_sections",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.functions.geo import Box, parse_decimal
 from ballotmap.functions.text import CITY_SUFFIX, address_query, collapse_whitespace, strip_accents
+from ballotmap.session import materialize
 
 
 def filter_pending(places: DataFrame) -> DataFrame:
@@ -135,13 +136,12 @@ def _unambiguous_matches(gazetteer: DataFrame, key: Column) -> DataFrame:
         parse_decimal("lat").alias("_plat"),
         parse_decimal("lon").alias("_plon"),
     )
-    top = parsed.groupBy("_match_key").agg(F.min("rank").alias("rank"))
-    at_top = parsed.join(top, on=["_match_key", "rank"], how="inner").select("_match_key", "_plat", "_plon").distinct()
-    agg = at_top.groupBy("_match_key").agg(
-        F.count(F.lit(1)).alias("_points"), F.first("_plat").alias("_lat0"), F.first("_plon").alias("_lon0")
-    )
-    ok = (F.col("_points") == 1) & F.col("_lat0").isNotNull() & F.col("_lon0").isNotNull()
-    return agg.select("_match_key", F.when(ok, F.col("_lat0")).alias("_lat"), F.when(ok, F.col("_lon0")).alias("_lon"))
+    point = F.struct("_plat", "_plon")
+    per_rank = parsed.groupBy("_match_key", "rank").agg(F.min(point).alias("low"), F.max(point).alias("high"))
+    top = per_rank.groupBy("_match_key").agg(F.min(F.struct("rank", "low", "high")).alias("m"))
+    lat, lon = F.col("m.low._plat"), F.col("m.low._plon")
+    ok = lat.isNotNull() & lon.isNotNull() & (lat == F.col("m.high._plat")) & (lon == F.col("m.high._plon"))
+    return top.select("_match_key", F.when(ok, lat).alias("_lat"), F.when(ok, lon).alias("_lon"))
 
 
 def geocode_fallback_chain(targets: DataFrame, gazetteer: DataFrame, suffix: str = CITY_SUFFIX) -> DataFrame:
@@ -150,18 +150,18 @@ def geocode_fallback_chain(targets: DataFrame, gazetteer: DataFrame, suffix: str
     Stage 1 is the exact query, stage 2 ignores case (together they equal
     :func:`geocode_retry`), stage 3 also ignores accents and white space, stage 4
     also drops the neighbourhood part before the city suffix. Each stage runs on
-    the earlier misses only.
+    the earlier misses only, which are written once, so that no lookup is repeated.
     """
-    first = geocode_retry(geocode_lookup(targets, gazetteer), gazetteer)
+    lookups = materialize(geocode_lookup(targets, gazetteer), "lookups")
+    first = materialize(geocode_retry(lookups, gazetteer), "retried")
     found = first.where(F.col("pass").isNotNull()).select("location_id", "lat", "lon", F.col("pass").alias("stage"))
-    pending = first.where(F.col("pass").isNull()).select("location_id").join(
-        targets.select("location_id", address_query("address").alias("query")), on="location_id", how="inner"
-    )
+    pending = first.where(F.col("pass").isNull()).select("location_id").join(lookups.select("location_id", "query"), "location_id")
     results = [found]
     for stage, form in ((3, loose_address), (4, lambda c: loosest_address(c, suffix))):
         matches = _unambiguous_matches(gazetteer, form(F.col("address")))
         probe = pending.withColumn("_q", form(F.col("query")))
         joined = probe.join(matches, (probe["_q"] == matches["_match_key"]) & (probe["_q"] != ""), "left")
+        joined = materialize(joined.select("location_id", "query", "_lat", "_lon"), f"stage-{stage}")
         hit = F.col("_lat").isNotNull() & F.col("_lon").isNotNull()
         results.append(joined.where(hit).select("location_id", F.col("_lat").alias("lat"), F.col("_lon").alias("lon"), F.lit(stage).alias("stage")))
         pending = joined.where(~hit).select("location_id", "query")

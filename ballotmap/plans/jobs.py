@@ -77,7 +77,8 @@ from ballotmap.operators.quality import (
     unknown_party_prefixes,
     unregistered_ballots,
 )
-from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheets_from_returns
+from ballotmap.operators.races import council_seats, unusual_sections
+from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheets_from_returns, upsert_returns
 from ballotmap.operators.summary import project_results, sort_summary
 from ballotmap.plans.export import export_map_files
 from ballotmap.plans.locate import locate
@@ -91,6 +92,7 @@ from ballotmap.plans.tabulate import (
 from ballotmap.session import scratch_path
 from ballotmap.sources import documents as docs
 from ballotmap.sources import tables
+from ballotmap.sources.versions import VersionedTable
 
 HOT = DEFAULT_MUNICIPALITY
 
@@ -464,21 +466,23 @@ def outside_box_places_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outside_box_places(_location(spark, data_dir).combined(), _box())
 
 
-def upsert_place_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known places with the locating run's found coordinates merged in, never erasing known ones."""
-    target_path = scratch_path(spark, "places")
-    tables.known_places(spark, data_dir).write.parquet(target_path)
-    target = spark.read.parquet(target_path)
-    merged = upsert_place_coordinates(target, _location(spark, data_dir).raw)
-    out = scratch_path(spark, "places-upserted")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+def upsert_place_coordinates_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the locating run's found coordinates into the place table at ``table``, never erasing known ones.
+
+    A table that does not exist yet starts with the known places; by default it is a new one.
+    """
+    places = VersionedTable(spark, table or scratch_path(spark, "places"))
+    if places.read() is None:
+        places.update(lambda _: tables.known_places(spark, data_dir))
+    return places.update(lambda current: upsert_place_coordinates(current, _location(spark, data_dir).raw))
 
 
 def impute_missing_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean coordinates with estimates for places the gazetteer never found."""
-    loc = _location(spark, data_dir)
-    return impute_missing_coordinates(loc.clean.select("location_id", "address", "lat", "lon"))
+    """Clean coordinates with estimates for places the gazetteer never found.
+
+    Points that were moved onto the city's border teach nothing about their street.
+    """
+    return impute_missing_coordinates(_location(spark, data_dir).combined(), trusted=_box().contains("raw_lat", "raw_lon"))
 
 
 def tabulate_and_locate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -557,14 +561,25 @@ def validate_vote_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def upsert_section_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per section, office and ballot, written as a keyed results table."""
-    current = latest_returns(tables.section_votes(spark, data_dir))
-    out = scratch_path(spark, "returns")
-    current.write.parquet(out)
-    return spark.read.parquet(out).select(
-        *RETURN_KEY, "dt_carga", "qt_votos", "sq_candidato", "nm_local_votacao", "ds_local_votacao_endereco"
-    )
+def upsert_section_returns_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the returns into the keyed results table at ``table``: one current row per section, office and ballot.
+
+    By default the table is a new one.
+    """
+    returns = tables.section_votes(spark, data_dir)
+    results = VersionedTable(spark, table or scratch_path(spark, "returns"))
+    merged = results.update(lambda current: latest_returns(returns) if current is None else upsert_returns(current, returns))
+    return merged.select(*RETURN_KEY, "dt_carga", "qt_votos", "sq_candidato", "nm_local_votacao", "ds_local_votacao_endereco")
+
+
+def council_seats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine council seats of each municipality and who won them."""
+    return council_seats(latest_returns(tables.section_votes(spark, data_dir)), tables.candidacies(spark, data_dir))
+
+
+def unusual_sections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each section's mayoral result departs from the rest of its zone."""
+    return unusual_sections(latest_returns(tables.section_votes(spark, data_dir)))
 
 
 def section_result_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotmap.plans.tabulate import DEFAULT_MUNICIPALITY
 from ballotmap.session import scratch_path
 from ballotmap.sources import tables
+from ballotmap.operators.returns import latest_returns
 from ballotmap.streaming import returns as S
 
 
@@ -20,10 +21,10 @@ def _source(spark: SparkSession, data_dir: str):
     return path, tables.section_votes(spark, data_dir).schema
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, build, keys) -> S.ChangelogTable:
+def _run(spark: SparkSession, data_dir: str, name: str, build, keys, **options) -> S.ChangelogTable:
     source, schema = _source(spark, data_dir)
     root = scratch_path(spark, name)
-    return S.keep_running(spark, source, schema, build, keys, f"{root}/table", f"{root}/checkpoint", name)
+    return S.keep_running(spark, source, schema, build, keys, f"{root}/table", f"{root}/checkpoint", name, **options)
 
 
 def stream_candidate_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_arrival_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current count per section, office and ballot, corrections replacing earlier counts."""
-    table = _run(spark, data_dir, "latest_returns", S.latest_return_updates, S.RETURN_KEY)
+    table = _run(spark, data_dir, "latest_returns", S.latest_return_updates, S.RETURN_KEY, reduce=latest_returns)
     return S.latest_returns_view(table, spark).select(*S.RETURN_KEY, "dt_carga", "qt_votos")
 
 

@@ -13,6 +13,7 @@ sections), not by the number of rows.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from ballotmap.functions.numeric import vote_share
 from ballotmap.functions.text import is_valid_ballot
 from ballotmap.operators.returns import CARRIED as RETURN_CARRIED
-from ballotmap.operators.returns import RETURN_KEY
+from ballotmap.operators.returns import RETURN_KEY, latest_returns
 from ballotmap.operators.tally import (
     BALLOT,
     BALLOT_NAME,
@@ -36,6 +37,11 @@ from ballotmap.operators.tally import (
     ADDRESS,
     with_place_key,
 )
+from ballotmap.sources.versions import folders
+
+
+#: Bytes of input in one micro-batch, so that a first run over a large table can restart midway.
+BATCH_BYTES = 32 << 30
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,18 +49,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if path.endswith(".parquet"):
         parent, name = posixpath.split(path.rstrip("/"))
         return reader.option("basePath", parent).parquet(posixpath.join(parent, f"{name[:-1]}[{name[-1]}]"))
     return reader.parquet(path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 class ChangelogTable:
     """A keyed table kept as one committed parquet folder per micro-batch."""
 
@@ -63,24 +65,29 @@ class ChangelogTable:
         self.keys = keys
         self.schema = schema
 
-    def epoch_path(self, epoch: int) -> str:
+    def epoch_path(self, epoch: int | str) -> str:
         return f"{self.path}/epoch={epoch}"
 
     def write_batch(self, batch: DataFrame, epoch: int) -> None:
-        """Write one micro-batch's changed rows; a committed batch is skipped, a half-written one replaced."""
-        target = self.epoch_path(epoch)
-        if _path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
-            return
-        batch.write.mode("overwrite").parquet(target)
+        """Write one micro-batch's changed rows; a committed batch is skipped, a half-written one is never read."""
+        if not self.has(batch.sparkSession, epoch):
+            batch.write.parquet(f"{self.epoch_path(epoch)}/attempt={uuid.uuid4().hex}")
+
+    def has(self, spark: SparkSession, epoch: int | str = "*") -> bool:
+        """Whether this micro-batch, or any, has been committed."""
+        return bool(folders(spark, f"{self.epoch_path(epoch)}/attempt=*"))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The rows of all micro-batches (an empty table when none has been written)."""
+        if parts := folders(spark, f"{self.epoch_path('*')}/attempt=*"):
+            return spark.read.option("basePath", self.path).parquet(*parts).drop("attempt")
+        if self.schema is None:
+            raise ValueError(f"no micro-batch has been written to {self.path}")
+        return spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0))
 
     def current(self, spark: SparkSession, columns: list[str]) -> DataFrame:
-        """The latest row of every key (an empty table when no micro-batch has been written)."""
-        if _path_exists(spark, self.path):
-            rows = spark.read.parquet(self.path)
-        elif self.schema is not None:
-            rows = spark.createDataFrame([], self.schema).withColumn("epoch", F.lit(0))
-        else:
-            raise ValueError(f"no micro-batch has been written to {self.path}")
+        """The latest row of every key."""
+        rows = self.rows(spark)
         values = [c for c in columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -92,13 +99,14 @@ def run_until_caught_up(
     checkpoint: str,
     name: str,
     output_mode: str = "update",
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Run a streaming query over everything available now, writing changed rows to ``table``."""
+    """Run a streaming query over everything available now, writing changed rows, reduced, to ``table``."""
     query = (
         updates.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .foreachBatch(lambda batch, epoch: table.write_batch(batch, epoch))
+        .foreachBatch(lambda batch, epoch: table.write_batch(reduce(batch), epoch))
         .trigger(availableNow=True)
         .start()
     )
@@ -188,13 +196,13 @@ def arrival_windows_view(table: ChangelogTable, spark: SparkSession) -> DataFram
 
 
 def latest_return_updates(returns: DataFrame) -> DataFrame:
-    """Current row per section, office and ballot: latest stamp, then largest count."""
-    best = returns.groupBy(*RETURN_KEY).agg(F.max(F.struct(*[F.col(c) for c in RETURN_CARRIED])).alias("_c"))
-    return best.select(*RETURN_KEY, *[F.col(f"_c.{c}").alias(c) for c in RETURN_CARRIED])
+    """The columns of a return. The stream keeps no state: each micro-batch is reduced alone."""
+    return returns.select(*RETURN_KEY, *RETURN_CARRIED)
 
 
 def latest_returns_view(table: ChangelogTable, spark: SparkSession) -> DataFrame:
-    return table.current(spark, [*RETURN_KEY, *RETURN_CARRIED])
+    """Current row per section, office and ballot over all micro-batches: latest stamp, then largest count."""
+    return latest_returns(table.rows(spark))
 
 
 # ---------------------------------------------------------------- late returns
@@ -215,14 +223,14 @@ class LateReturnFlagger:
         self.delay_seconds = delay_seconds
 
     def _watermark(self, spark: SparkSession, epoch: int):
-        if not _path_exists(spark, self.marks.path):
+        if not self.marks.has(spark):
             return None
-        marks = spark.read.parquet(self.marks.path).where(F.col("epoch") < F.lit(epoch))
+        marks = self.marks.rows(spark).where(F.col("epoch") < F.lit(epoch))
         return marks.agg(F.max("max_stamp")).collect()[0][0]
 
     def write_batch(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        if _path_exists(spark, f"{self.rows.epoch_path(epoch)}/_SUCCESS"):
+        if self.rows.has(spark, epoch):
             return
         top = self._watermark(spark, epoch)
         if top is None:
@@ -236,7 +244,7 @@ class LateReturnFlagger:
         self.rows.write_batch(flagged.withColumn("arrival_batch", F.lit(epoch)), epoch)
 
     def flagged(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.rows.path).drop("epoch")
+        return self.rows.rows(spark).drop("epoch")
 
 
 def flag_late_returns(
@@ -277,11 +285,15 @@ def keep_running(
     checkpoint: str,
     name: str,
     max_files_per_trigger: int | None = None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> ChangelogTable:
-    """Run ``build`` over the stream of ``source`` until caught up, keeping its changes in a changelog table."""
+    """Run ``build`` over the stream of ``source`` until caught up, keeping its changes in a changelog table.
+
+    ``reduce`` is applied to each micro-batch before it is written.
+    """
     updates = build(read_stream(spark, source, schema, max_files_per_trigger))
     table = ChangelogTable(table_path, keys, updates.schema)
-    run_until_caught_up(updates, table, checkpoint, name)
+    run_until_caught_up(updates, table, checkpoint, name, reduce=reduce)
     return table
 
 

@@ -62,13 +62,13 @@ def test_accepted_and_rejected_rows_are_all_rows(spark, votes):
     assert sorted(r["reason"] for r in rejected.collect()) == ["bad_ballot", "null_count"]
 
 
-def test_half_written_batch_is_replaced(spark, scratch):
+def test_half_written_batch_is_not_read(spark, scratch):
     table = ChangelogTable(f"{scratch}/table", ("k",))
     rows = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
-    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table.epoch_path(0))
+    rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.epoch_path(0)}/attempt=lost")
     table.write_batch(rows, 0)
     table.write_batch(rows, 0)
-    assert spark.read.parquet(table.epoch_path(0)).count() == 2
+    assert table.rows(spark).count() == 2
 
 
 def test_detail_lines_write_few_files(spark, scratch):
