@@ -1,7 +1,7 @@
 """Structured Streaming over section returns: running totals, live shares, arrival windows, upserts.
 
-Every job is a stateful streaming aggregation in update mode whose changed rows
-go, through ``foreachBatch``, into a *changelog table*: one parquet folder per
+Most jobs are stateful streaming aggregations in update mode; current returns are reduced
+in each micro-batch alone and merged on reading, without state. The changed rows go, through ``foreachBatch``, into a *changelog table*: one parquet folder per
 micro-batch (``epoch=<n>``). The current value of a key is its row from the
 latest epoch. A replayed epoch whose folder is already committed is skipped,
 so a restart from the checkpoint never counts a batch twice, and nothing is
