@@ -56,38 +56,42 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     ``n_words`` words from word ``start`` on whose ``width``-word shingles, weighted by occurrence,
     have at least the given Jaccard similarity with the item's; the best run is returned for each
     pair. Texts that are null or have fewer than ``width`` words never match. Repeated items or
-    documents give one row for each pair of ids. Other columns are ignored.
+    documents give one row for each pair of ids, and different texts under one id are each compared.
+    Items without item_id are found too, as one with a null id. Other columns are ignored.
     """
     words, shingles = _shingles("text", width)
-    items = benchmark.select("item_id", words.alias("words")).select("item_id", F.size("words").cast("long").alias("n_words"), shingles.alias("shingles"))
-    items = materialize(items.where(F.col("n_words") >= width), "items")
+    owned = benchmark.select("item_id", words.alias("words")).select("item_id", F.size("words").cast("long").alias("n_words"), shingles.alias("shingles"))
+    owned = materialize(owned.where(F.col("n_words") >= width).withColumn("item", F.xxhash64("shingles")), "owned")
+    # Each distinct text is searched for once, under a key of its own; its ids are joined to the matches.
+    items = materialize(owned.groupBy("item").agg(F.first("n_words").alias("n_words"), F.first("shingles").alias("shingles")), "items")
     size = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     passes = -(-size // BROADCAST_SHINGLES) or 1
-    texts = docs.select("doc_id", words.alias("words")).select("doc_id", shingles.alias("shingles"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), words.alias("words")).select("doc_id", "version", shingles.alias("shingles"))
     found = None
     for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
+        own = items.where(F.pmod("item", F.lit(passes)) == k)
         places = own.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
         # The plain posexplode adds a filter that computes the shingles of a text once more for each word.
-        hits = texts.select("doc_id", "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(F.broadcast(places), "shingle")
+        hits = texts.select("doc_id", "version", "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(F.broadcast(places), "shingle")
         start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("shingles") - F.col("n_words").cast("int") + width - 1))
-        hits = hits.select("doc_id", "n_words", start.alias("start"), F.slice("shingles", start + 1, F.col("n_words").cast("int") - width + 1).alias("shingles"))
+        hits = hits.select("doc_id", "version", "n_words", start.alias("start"), F.slice("shingles", start + 1, F.col("n_words").cast("int") - width + 1).alias("shingles"))
         found = hits if found is None else found.union(hits)
-    key = ["doc_id", "start", "n_words"]
+    key = ["doc_id", "version", "start", "n_words"]
     windows = materialize(found.groupBy(*key).agg(F.first("shingles").alias("shingles")), "windows")
-    of_windows, of_items = _weights(windows, key, "shingles"), _weights(items, ["item_id"], "shingles")
+    of_windows, of_items = _weights(windows, key, "shingles"), _weights(items, ["item"], "shingles")
     # Written first: the optimiser would copy the 64 terms of a fingerprint into every block.
     left = _blocks(materialize(_fingerprints(of_windows, key), "prints"), radius)
-    right = _blocks(materialize(_fingerprints(of_items, ["item_id"]), "prints"), radius).select("item_id", "block", "value", F.col("print").alias("other"), F.col("total").alias("item_total"))
+    right = _blocks(materialize(_fingerprints(of_items, ["item"]), "prints"), radius).select("item", "block", "value", F.col("print").alias("other"), F.col("total").alias("item_total"))
     near = left.join(right, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= radius)
-    near = near.select(*key, "item_id", "total", "item_total").distinct()
+    near = near.select(*key, "item", "total", "item_total").distinct()
     shared = (
-        near.join(of_windows, key).join(of_items.withColumnRenamed("weight", "item_weight"), ["item_id", "shingle"])
-        .groupBy(*key, "item_id", "total", "item_total").agg(F.sum(F.least("weight", "item_weight")).alias("shared"))
+        near.join(of_windows, key).join(of_items.withColumnRenamed("weight", "item_weight"), ["item", "shingle"])
+        .groupBy(*key, "item", "total", "item_total").agg(F.sum(F.least("weight", "item_weight")).alias("shared"))
     )
     score = F.col("shared") / (F.col("total") + F.col("item_total") - F.col("shared"))
     best = F.max_by(F.struct("start", "n_words", "similarity"), F.struct("similarity", -F.col("start"), -F.col("n_words"))).alias("best")
-    return shared.withColumn("similarity", score).where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    matches = shared.withColumn("similarity", score).where(F.col("similarity") >= similarity)
+    return matches.join(owned.select("item", "item_id").distinct(), "item").groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:

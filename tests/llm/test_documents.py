@@ -110,6 +110,18 @@ def test_benchmark_items_are_found(spark):
     assert find_benchmark_items(table(spark, []), bench).count() == 0
 
 
+def test_repeated_benchmark_items_are_found(spark):
+    """A repeated row, one id with two texts, a null id, and a document id with two texts."""
+    rng = random.Random(9)
+    items = [made_up(rng, 30) for _ in range(4)]
+    bench = spark.createDataFrame([(0, items[0]), (0, items[0]), (5, items[0]), (1, items[1]), (1, items[2]), (None, items[3])], "item_id long, text string")
+    rows = [(k, t) for k, t in enumerate([*items, made_up(rng, 50)])] + [(9, items[0]), (9, items[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["similarity"]) for r in find_benchmark_items(docs, bench).collect()]
+    assert sorted(found, key=str) == [(0, 0, 1.0), (0, 5, 1.0), (1, 1, 1.0), (2, 1, 1.0), (3, None, 1.0), (9, 0, 1.0), (9, 1, 1.0), (9, 5, 1.0)]
+    assert [r["doc_id"] for r in remove_contaminated(docs, bench).collect()] == [4]
+
+
 def test_pieces_join_to_the_text():
     rng = random.Random(1)
     for _ in range(2000):
