@@ -1,10 +1,11 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
 A rotation is learned under which the signs of a vector's components make a balanced binary code
-that keeps close vectors close. Codes are cut into four blocks. If two codes differ in at most
-``RADIUS`` bits, some block differs in at most two, so both codes have a common neighbour there
-that is one bit flip away from each (or nearer). Vectors meet under these neighbours; each pair
-within the radius is kept once and verified with the original vectors.
+that keeps close vectors close. Codes are cut into four blocks. Where a block of two codes differs in
+at most two bits, both have a common neighbour there that is one bit flip away from each (or nearer).
+Vectors meet under these neighbours, and pairs within ``RADIUS`` bits are verified with the original
+vectors. One rotation misses some close pairs, above all where vectors share a large mean, so the
+search is made under several, each learned from another start.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ballotmap.llm.components import connected_components
 from ballotmap.session import materialize
 
-BLOCKS, RADIUS = 4, 11
+BLOCKS, RADIUS, ROTATIONS = 4, 16, 3
 #: The rotation is learned from about so many vectors, chosen by a hash of their values.
 FIT_ROWS = 20_000
 
@@ -42,27 +43,31 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 30, seed: int =
     return mean, axes @ rotation
 
 
-def _codes(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
+def _codes(vectors: DataFrame, rotations: list[tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """A row for each vector and rotation."""
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 unit = _matrix(batch.column(1))
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                bits = np.zeros((len(batch), 64), np.uint8)
-                bits[:, : projection.shape[1]] = (unit - mean) @ projection > 0
-                yield pa.record_batch({"vec_id": batch.column(0), "code": np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()})
+                for k, (mean, projection) in enumerate(rotations):
+                    bits = np.zeros((len(batch), 64), np.uint8)
+                    bits[:, : projection.shape[1]] = (unit - mean) @ projection > 0
+                    codes = np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()
+                    yield pa.record_batch({"vec_id": batch.column(0), "rotation": np.full(len(batch), k, np.int32), "code": codes})
 
-    return vectors.mapInArrow(code, "vec_id long, code long")
+    return vectors.mapInArrow(code, "vec_id long, rotation int, code long")
 
 
 def _near_codes(codes: DataFrame) -> DataFrame:
-    """(a, b): each pair of codes within the radius that meets in a table, once."""
+    """(a, b): each pair with codes within the radius that meet in a table of some rotation, once."""
     width = 64 // BLOCKS
     block = lambda code, t: F.shiftrightunsigned(code, width * t).bitwiseAND(F.lit((1 << width) - 1))
     flips = F.array(F.lit(0), *(F.lit(1 << k) for k in range(width)))
     tables = F.array(*(F.struct(F.lit(t).alias("t"), block("code", t).alias("value")) for t in range(BLOCKS)))
-    rows = codes.select("vec_id", "code", F.inline(tables)).select("vec_id", "code", "t", "value", F.explode(flips).alias("flip"))
-    rows = rows.select("vec_id", "code", "t", "value", F.col("value").bitwiseXOR(F.col("flip")).alias("meet"))
+    rows = codes.select("vec_id", "rotation", "code", F.inline(tables)).select("vec_id", "rotation", "code", "t", "value", F.explode(flips).alias("flip"))
+    rows = rows.select("vec_id", "rotation", "code", "t", "value", F.col("value").bitwiseXOR(F.col("flip")).alias("meet"))
     x, y = rows.alias("x"), rows.alias("y")
     apart = F.col("x.code").bitwiseXOR(F.col("y.code"))
     differ = F.col("x.value").bitwiseXOR(F.col("y.value"))
@@ -72,9 +77,9 @@ def _near_codes(codes: DataFrame) -> DataFrame:
     first = F.lit(True)
     for t in range(BLOCKS - 1):
         first = first & ((F.col("x.t") <= t) | (F.bit_count(block(apart, t)) > 2))
-    same = (F.col("x.t") == F.col("y.t")) & (F.col("x.meet") == F.col("y.meet"))
+    same = (F.col("x.rotation") == F.col("y.rotation")) & (F.col("x.t") == F.col("y.t")) & (F.col("x.meet") == F.col("y.meet"))
     near = same & (F.col("x.vec_id") < F.col("y.vec_id")) & (F.bit_count(apart) <= RADIUS) & once & first
-    return x.join(y, near).select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b"))
+    return x.join(y, near).select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
@@ -113,7 +118,8 @@ def link_vectors(embeddings: DataFrame, least: float = 0.9, fit_rows: int = FIT_
     sample = classes.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) <= part).select("embedding").toPandas()["embedding"]
     sample = np.array(sample.tolist(), np.float64).reshape(-1, length["n"])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    codes = materialize(_codes(classes.select("vec_id", "embedding"), *learn_rotation(sample, min(64, length["n"]))), "codes")
+    rotations = [learn_rotation(sample, min(64, length["n"]), seed=k) for k in range(ROTATIONS)]
+    codes = materialize(_codes(classes.select("vec_id", "embedding"), rotations), "codes")
     links = materialize(_verified(_near_codes(codes), classes, least), "links")
     copies = usable.join(classes.select(F.col("vec_id").alias("first"), "embedding", "copies"), "embedding").select("vec_id", "first", "copies")
     others = links.union(links.select("b", "a")).join(classes.select(F.col("vec_id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))

@@ -83,6 +83,25 @@ def test_vectors_match_all_pairs(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("shared", [0.0, 0.3])
+def test_vectors_near_the_threshold_are_linked(spark, shared):
+    """Pairs at cosine 0.90 to 0.92 in 64 dimensions, also where all vectors have a large mean in common."""
+    rng = np.random.default_rng(7)
+    mean = np.full(64, np.sqrt(shared / 64))
+
+    def draw(n):
+        x = rng.normal(size=(n, 64))
+        x = mean + x * np.sqrt(1 - shared) / np.linalg.norm(x, axis=1, keepdims=True)
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    one, other, cosine = draw(1000), draw(1000), rng.uniform(0.9001, 0.92, (1000, 1))
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    two = cosine * one + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([one, two]))]
+    got = {r["vec_id"]: r["component_id"] for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(got[k] == got[k + 1000] for k in range(1000)) >= 970
+
+
 def test_shards_are_even_and_move_little(spark):
     docs = spark.createDataFrame([(k if k % 50 else None, f"t{k}", "old") for k in range(4003)], "doc_id long, text string, shard string")
     got = assign_shards(docs, 16)
