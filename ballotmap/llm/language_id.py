@@ -88,8 +88,11 @@ def _profiles() -> Profiles:
 
 
 def learn_prototypes(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages in order of their names, and a unit prototype for each, from ``labelled`` (text, lang)."""
-    known = labelled.where("lang is not null and text is not null").select("text", F.col("lang").cast("string").alias("lang"))
+    """Languages in order of their names, and a unit prototype for each, from ``labelled`` (text, lang).
+
+    Texts labelled ``und`` are of no known language and teach nothing.
+    """
+    known = labelled.where("text is not null").where(F.col("lang") != UNKNOWN).select("text", F.col("lang").cast("string").alias("lang"))
     part = int(min(1.0, fit_rows / max(known.count(), 1)) * (1 << 30))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmap.llm.decontaminate import remove_contaminated
-from ballotmap.llm.language_id import UNKNOWN, predict_languages
+from ballotmap.llm.language_id import UNKNOWN, held_out, identify, learn_prototypes
 from ballotmap.llm.mixing import mix_sources
 from ballotmap.llm.ngram_join import linked_groups
 from ballotmap.llm.sharding import assign_shards
@@ -21,8 +21,14 @@ SHARDS = 16
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised."""
-    return predict_languages(docs).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drops documents in which no language can be recognised.
+
+    If no document has a label to learn from, only texts that are null or have no letter are dropped.
+    """
+    languages, prototypes = learn_prototypes(docs.where(~held_out()))
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, languages, prototypes).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ballotmap.llm.decontaminate import find_benchmark_items, remove_contaminated
 from ballotmap.llm.language_id import identify, learn_prototypes, predict_languages
 from ballotmap.llm.ngram_join import linked_groups
@@ -195,3 +196,12 @@ def test_languages(spark):
     assert predict_languages(docs.limit(0)).count() == 0
     nothing = identify(docs, *learn_prototypes(docs.withColumn("lang", F.lit(None).cast("string"))))
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_labels_stay(spark, label):
+    texts = ["the first text", "日本", None, "", "12 !"]
+    docs = spark.createDataFrame([(k, t, label) for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
