@@ -17,16 +17,30 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1), 73_049  # to 2099-12-31
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
-
+#: Characters of an IBAN by country, without blanks.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+# A phone or card number ends before a blank where another value begins; +1 numbers have ten more digits.
 FORMATS = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[A-Za-z]{2,}(?![\w-]))
     |(?P<secret>(?<![0-9A-Za-z])(?=[0-9A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z]))
     |(?P<iban>(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?(?![0-9A-Za-z]))
     |(?P<date>(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9/-]|\.[0-9]))
     |(?P<ip>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9]))
-    |(?P<phone>(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?![0-9A-Za-z]))
+    |(?P<phone>(?<![0-9A-Za-z])\+(?:1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9A-Za-z])
+        |[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:(?![ ](?:
+            [0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?![ -][0-9]{4}\b)
+        )(?![0-9]))[ .-]?[0-9]{2,4}){1,4}(?![0-9A-Za-z])))
     |(?P<national>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
-    |(?P<card>(?<![0-9A-Za-z-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z]|-[0-9]))""",
+    |(?P<card>(?<![0-9A-Za-z-])(?:[0-9]{13,19}|[0-9](?:(?![ ][0-9]{1,3}\.[0-9]|[ ][0-9]{1,2}/[0-9])[ -]?[0-9]){12,18})(?![0-9A-Za-z]|-[0-9]))""",
     re.VERBOSE | re.ASCII,
 )
 
@@ -129,15 +143,22 @@ class Pseudonymiser:
 
     def replace(self, text: str | None) -> tuple[str | None, int]:
         """The text with all values replaced, and their number."""
-        count = 0
-
-        def new(found: re.Match) -> str:
-            nonlocal count
-            value = getattr(self, found.lastgroup)(found[0])
-            count += value is not None
-            return found[0] if value is None else value
-
-        return (text, 0) if text is None else (FORMATS.sub(new, text), count)
+        if text is None:
+            return None, 0
+        out, count, at = [], 0, 0
+        while found := FORMATS.search(text, at):
+            value = _one_iban(found[0]) if found.lastgroup == "iban" else found[0]
+            new = getattr(self, found.lastgroup)(value)
+            count += new is not None
+            out += text[at : found.start()], value if new is None else new
+            at = found.start() + len(value)
+        return "".join([*out, text[at:]]), count
+
+
+def _one_iban(value: str) -> str:
+    """``value`` without the words and numbers that follow after the length of its country's IBANs."""
+    own = re.match(rf"(?:[ ]?[0-9A-Z]){{{IBAN_LENGTHS.get(value[:2], 99)}}}(?![0-9A-Z])", value)
+    return own[0] if own else value
 
 
 def _luhn(digits: str) -> int:

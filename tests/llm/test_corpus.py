@@ -165,6 +165,23 @@ def test_pseudonyms_keep_formats(spark):
     assert (got[4]["text"], got[4]["n_replaced"], got[5]["text"]) == (None, 0, "")
 
 
+def test_neighbouring_values_keep_their_pseudonyms():
+    """All values are made up for the test."""
+    worker = Pseudonymiser(b"key")
+    values = [
+        "+1 (826) 555-4081", "+1 826 555 4081", "+49 30 5550 4081", "190.137.223.204", "2024-02-29", "31.12.1999", "123-45-6789", "9807915762804490", "4111 1111 1111 1111",
+        "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO9386011117947", "jo@mail3.example.com",
+    ]
+    alone = {v: worker.replace(v) for v in values}
+    assert all(new != v and n == 1 for v, (new, n) in alone.items())
+    for a in values:
+        for b in values:
+            assert worker.replace(f"{a} {b}") == (f"{alone[a][0]} {alone[b][0]}", 2), (a, b)
+    for a in ("+1 (826) 555-4081", "9807915762804490", "ES91 2100 0418 4502 0005 1332"):
+        for word in ("USD", "42", "2021", "2.5", "EURO 7"):
+            assert worker.replace(f"{a} {word}") == (f"{alone[a][0]} {word}", 1), (a, word)
+
+
 def test_permutations_are_one_to_one():
     worker = Pseudonymiser(b"key")
     for size in (1, 2, 10, 1000, 73_049 // 20):
