@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
-#: Prototypes are learned from about so many labelled documents, chosen by a hash of their text.
+#: Each language's prototype is learned from about so many of its documents, chosen by a hash of their text.
 FIT_ROWS = 10_000
 #: A worker remembers the vectors of so many trigrams.
 REMEMBERED = 60_000
@@ -90,10 +90,14 @@ def _profiles() -> Profiles:
 def learn_prototypes(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages in order of their names, and a unit prototype for each, from ``labelled`` (text, lang).
 
-    Texts labelled ``und`` are of no known language and teach nothing.
+    Each language is learned from about ``fit_rows`` of its texts, or all if it has fewer, so that rare
+    languages are learned from tables of any size. Texts labelled ``und`` are of no known language and
+    teach nothing.
     """
-    known = labelled.where("text is not null").where(F.col("lang") != UNKNOWN).select("text", F.col("lang").cast("string").alias("lang"))
-    part = int(min(1.0, fit_rows / max(known.count(), 1)) * (1 << 30))
+    known = labelled.where(F.col("text").rlike(r"\p{L}")).where(F.col("lang") != UNKNOWN).select("text", F.col("lang").cast("string").alias("lang"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    # The text with the lowest hash is always taken.
+    parts = known.groupBy("lang").agg(F.greatest(F.min(place), (F.least(F.lit(1.0), fit_rows / F.count("*")) * (1 << 30)).cast("long")).alias("part"))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -103,7 +107,8 @@ def learn_prototypes(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[lis
                     sums[lang] = sums.get(lang, 0) + profile.astype(np.float64) / (np.linalg.norm(profile) or 1)
         yield pa.record_batch({"lang": pa.array(list(sums), pa.string()), "profile": pa.array(list(sums.values()), pa.list_(pa.float64()))})
 
-    sums = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= part).mapInArrow(bundle, "lang string, profile array<double>")
+    sample = known.join(F.broadcast(parts), "lang").where(place <= F.col("part")).select("text", "lang")
+    sums = sample.mapInArrow(bundle, "lang string, profile array<double>")
     sums = sums.select("lang", F.posexplode("profile").alias("k", "value")).groupBy("lang", "k").agg(F.sum("value").alias("value"))
     rows = sums.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("k", "value")))["value"].alias("profile")).orderBy("lang").collect()
     prototypes = np.array([r["profile"] for r in rows]).reshape(len(rows), DIMENSIONS)

@@ -198,6 +198,13 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    """One document in 3,000 is enough; the texts are made up."""
+    rows = [(f"the thing {k}", "aa") for k in range(3000)] + [("ich sung", "bb"), ("12 !", "cc")]
+    languages, _ = learn_prototypes(spark.createDataFrame(rows, "text string, lang string"), fit_rows=20)
+    assert languages == ["aa", "bb"]
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_documents_without_labels_stay(spark, label):
     texts = ["the first text", "日本", None, "", "12 !"]
