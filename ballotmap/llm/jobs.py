@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from ballotmap.llm.decontaminate import find_benchmark_items
 from ballotmap.llm.embedding_dedup import link_vectors
+from ballotmap.llm.fill_middle import fill_in_middle, restored_text
+from ballotmap.llm.inner_products import top_inner_products
 from ballotmap.llm.language_id import held_out, predict_languages
 from ballotmap.llm.mixing import planned_copies
 from ballotmap.llm.ngram_join import linked_groups
 from ballotmap.llm.pseudonyms import pseudonymise
+from ballotmap.llm.ranked_search import rank_documents
 from ballotmap.llm.sharding import assign_shards
 from ballotmap.llm.token_counts import token_counts
 from ballotmap.llm.token_ids import read_token_ids, write_token_ids
@@ -86,3 +89,23 @@ def mixture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mixture takes of each document."""
     planned = planned_copies(read_table(spark, data_dir, "documents"), keep=("doc_id",))
     return planned.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def fill_in_middle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, restore them, and return both checksums."""
+    arranged = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return arranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def ranked_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the largest inner product for every fiftieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings, embeddings.where("vec_id % 50 = 0"))

@@ -50,9 +50,12 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)), offsets
 
 
-def _word_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and how many words lie before each cut (texts run from cut to cut)."""
-    word = ~_SPACE[data]
+def word_hashes(data: np.ndarray, cuts: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, and how many words lie before each cut (texts run from cut to cut).
+
+    ``gaps`` tells for each of the 256 byte values whether it separates words.
+    """
+    word = ~gaps[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
@@ -67,7 +70,7 @@ def _word_hashes(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _slice_sets(data: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words, before = _word_hashes(data, cuts)
+    words, before = word_hashes(data, cuts)
     counts = np.diff(before)
     sizes = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     ends = np.cumsum(sizes)
