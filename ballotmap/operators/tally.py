@@ -70,15 +70,17 @@ def with_place_key(votes: DataFrame) -> DataFrame:
     return votes.withColumn(PLACE_KEY, location_key(PLACE_NAME, ADDRESS))
 
 
-def ballot_rollup(votes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def ballot_rollup(votes: DataFrame, by: tuple[str, ...] = (), order_by: str | None = None) -> DataFrame:
     """Sum counts by candidate id, ballot, place and office (the row-reducing first step).
 
     Output keeps the input column names, with ``qt_votos`` summed (null when every
-    count is null) and ``_rows`` counting the input rows. It stays a hash
-    aggregate with map-side combine, so the large scan shuffles only partial sums.
+    count is null) and ``_rows`` counting the input rows; a numeric ``order_by`` column
+    keeps its smallest value. It stays a hash aggregate with map-side combine, so the
+    large scan shuffles only partial sums.
     """
     keys = (*by, CANDIDATE, *CARRIED)
-    return votes.groupBy(*keys).agg(F.sum(COUNT).alias(COUNT), F.count(F.lit(1)).alias("_rows"))
+    first = [F.min(order_by).alias(order_by)] if order_by else []
+    return votes.groupBy(*keys).agg(F.sum(COUNT).alias(COUNT), F.count(F.lit(1)).alias("_rows"), *first)
 
 
 def valid_totals(votes: DataFrame, by: tuple[str, ...] = (), invalid: tuple[str, ...] = INVALID_BALLOTS) -> DataFrame:
@@ -94,22 +96,22 @@ def valid_totals(votes: DataFrame, by: tuple[str, ...] = (), invalid: tuple[str,
     )
 
 
-def tally_votes(votes: DataFrame, by: tuple[str, ...] = (), invalid: tuple[str, ...] = INVALID_BALLOTS) -> DataFrame:
+def tally_votes(
+    votes: DataFrame, by: tuple[str, ...] = (), invalid: tuple[str, ...] = INVALID_BALLOTS, order_by: str | None = None
+) -> DataFrame:
     """Votes per candidate id and place, carrying one row's ballot, name, address, place name and office.
 
-    Ballot numbers that share an id merge. The carried columns come from the
+    Ballot numbers that share an id merge. The carried columns come from the group's first row by the
+    numeric column ``order_by``, such as a line's position in a file; without one, from the
     smallest row by (ballot, ballot name, address, place name, office), nulls first.
     Two helper columns, ``_valid_votes`` and ``_valid_rows``, keep the group's valid
     votes so that place totals can be derived without another scan.
     """
-    rolled = ballot_rollup(votes, by)
-    if "_rows" not in rolled.columns:
-        rolled = rolled.withColumn("_rows", F.lit(1))
-    rolled = with_place_key(rolled)
+    rolled = with_place_key(ballot_rollup(votes, by, order_by))
     valid = is_valid_ballot(BALLOT, invalid)
     agg = rolled.groupBy(*by, CANDIDATE, PLACE_KEY).agg(
         sum_or_zero(COUNT).alias("votes"),
-        F.min(F.struct(*[F.col(c) for c in CARRIED])).alias("_first"),
+        F.min(F.struct(*([order_by] if order_by else []), *CARRIED)).alias("_first"),
         F.sum(F.when(valid, F.col(COUNT))).alias("_valid_votes"),
         F.sum(F.when(valid, F.col("_rows")).otherwise(F.lit(0))).alias("_valid_rows"),
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmap.plans.tabulate import Tabulation, initial_locations
+from ballotmap.plans.tabulate import DEFAULT_MUNICIPALITY, FACT_COLUMNS, Tabulation, initial_locations, tabulate_files
 from ballotmap.sources import documents as docs
 
 
@@ -35,3 +35,21 @@ def export_map_files(spark: SparkSession, tab: Tabulation, root: str, location_s
         summary=docs.scan_summary_csv(spark, f"{root}/summary"),
         root=root,
     )
+
+
+def tabulate_raw_files(
+    spark: SparkSession,
+    votes_path: str,
+    registry_path: str,
+    root: str,
+    encoding: str = "latin1",
+    municipality: str = DEFAULT_MUNICIPALITY,
+) -> DataFrame:
+    """Tabulate one municipality from the published text files, write its map files to ``root`` and return the facts.
+
+    Both inputs are read to their end before anything is written to ``root``: a file with text that is
+    broken in its encoding leaves no output behind.
+    """
+    tab = tabulate_files(spark, votes_path, registry_path, encoding, municipality=municipality)
+    export_map_files(spark, tab, root)
+    return tab.facts.select(*FACT_COLUMNS)

@@ -106,8 +106,12 @@ def tabulate(
     precision: int = 2,
     suffix: str = CITY_SUFFIX,
     by: tuple[str, ...] = (),
+    order_by: str | None = None,
 ) -> Tabulation:
-    """Tabulate one municipality, or every municipality with ``municipality=None, by=("cd_municipio",)``."""
+    """Tabulate one municipality, or every municipality with ``municipality=None, by=("cd_municipio",)``.
+
+    ``order_by`` names a numeric column of ``votes`` by which a group's first row gives its ballot number and name.
+    """
     if municipality is not None:
         votes = filter_municipality(votes, municipality)
     elif by:
@@ -115,7 +119,7 @@ def tabulate(
     votes = filter_offices(votes, offices)
     registry = registry_of(registry, municipality, by)
 
-    tally = materialize(tally_votes(votes, by), "tally")
+    tally = materialize(tally_votes(votes, by, order_by=order_by), "tally")
     totals = totals_from_tally(tally, by)
     places = dense_ids(distinct_locations(tally, by, suffix), PLACE_KEY, by=by)
     facts = label_facts(
@@ -180,11 +184,15 @@ def tabulate_files(
     """Tabulate raw vote and registry text files (headed, separated, in a named encoding).
 
     The encoding name is resolved before anything is read, so an unsupported
-    name fails at once. Columns are chosen by header name.
+    name fails at once, and so does a byte that is invalid in it, wherever it stands in the
+    files. Columns are chosen by header name. Each group takes the ballot number and name of its first
+    line in file order, even if they are null; so blank and spoiled votes, which share an id, are
+    shown under whichever comes first.
     """
     from ballotmap.sources.csv import resolve_encoding, scan_registry_file, scan_vote_file
 
     resolve_encoding(encoding)
-    votes = scan_vote_file(spark, votes_path, encoding=encoding, sep=sep)
-    registry = scan_registry_file(spark, registry_path, encoding=encoding, sep=sep)
-    return tabulate(votes, registry, municipality, offices, precision, suffix)
+    # Written first, so that every line of the registry is decoded even if no vote needs it.
+    registry = materialize(scan_registry_file(spark, registry_path, encoding=encoding, sep=sep), "registry")
+    votes = scan_vote_file(spark, votes_path, encoding=encoding, sep=sep, position="_position")
+    return tabulate(votes, registry, municipality, offices, precision, suffix, order_by="_position")
