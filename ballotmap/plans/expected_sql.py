@@ -426,6 +426,87 @@ UNION ALL SELECT location_id, lat, lon, 4 FROM hit4
 UNION ALL SELECT location_id, NULL, NULL, NULL FROM pending4"""
 )
 
+# The tabulated places take the place of the known ones in the lookups.
+_PLACE_POINTS = "tab_places AS (SELECT location_id, display AS address, name, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon FROM places)," + (
+    _LOOKUP.replace("known_places", "tab_places")
+)
+MAP_TILES_SQL = _with(HOT_ROWS, TALLY, PLACES, _PLACE_POINTS) + f"""
+, points AS (
+  SELECT place_key, {_clamp('lat', S, N)} AS lat, {_clamp('lon', W, E)} AS lon
+  FROM places JOIN merged USING (location_id) WHERE lat IS NOT NULL AND lon IS NOT NULL
+),
+tiles AS (
+  SELECT zoom, CAST(floor((lon + 180) / 360 * 2 ** zoom) AS INTEGER) AS x,
+         CAST(floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 2 ** zoom) AS INTEGER) AS y,
+         sq_candidato, CAST(coalesce(sum(qt_votos), 0) AS BIGINT) AS votes
+  FROM hot JOIN points USING (place_key), range(9, 16) AS levels(level), (SELECT CAST(level AS INTEGER) AS zoom)
+  WHERE {VALID} GROUP BY ALL
+)
+SELECT *, votes * 100.0::DOUBLE / nullif(sum(votes) OVER (PARTITION BY zoom, x, y), 0) AS share FROM tiles"""
+
+_STREETS = f"""
+surveyed AS (
+  SELECT split_part(k, ',', 1) AS street, regexp_extract(k, '^[^,]*,(.*?)(,| - |$)', 1) AS number, lat, lon
+  FROM (SELECT {_loose('address')} AS k, lat, lon FROM city_buildings WHERE {INSIDE})
+),
+buildings AS (
+  SELECT trim(street) AS street, CAST(trim(number) AS BIGINT) AS number, avg(lat) AS lat, avg(lon) AS lon
+  FROM surveyed WHERE regexp_full_match(trim(number), '[0-9]{{1,9}}') AND trim(street) <> '' GROUP BY ALL
+),
+pending AS (
+  SELECT location_id, trim(split_part(k, ',', 1)) AS street,
+         CASE WHEN regexp_full_match(trim(n), '[0-9]{{1,9}}') THEN CAST(trim(n) AS BIGINT) END AS number
+  FROM (SELECT location_id, k, regexp_extract(k, '^[^,]*,(.*?)(,| - |$)', 1) AS n
+        FROM (SELECT location_id, {_loose('address')} AS k FROM known_places WHERE {PENDING}))
+),
+ends AS (
+  SELECT p.location_id, p.number,
+         (SELECT max(number) FROM buildings b WHERE b.street = p.street AND b.number <= p.number) AS below,
+         (SELECT min(number) FROM buildings b WHERE b.street = p.street AND b.number >= p.number) AS above, p.street
+  FROM pending p
+)"""
+LOCATE_BY_HOUSE_NUMBER_SQL = _with(_STREETS) + """
+SELECT e.location_id, e.below, e.above,
+       coalesce(b.lat + (a.lat - b.lat) * (e.number - e.below) / nullif(e.above - e.below, 0), b.lat, a.lat) AS lat,
+       coalesce(b.lon + (a.lon - b.lon) * (e.number - e.below) / nullif(e.above - e.below, 0), b.lon, a.lon) AS lon
+FROM ends e LEFT JOIN buildings b ON b.street = e.street AND b.number = e.below
+LEFT JOIN buildings a ON a.street = e.street AND a.number = e.above"""
+
+NEAREST_POLLING_PLACE_SQL = _with(_LOOKUP) + f"""
+, pairs AS (
+  SELECT b.building_id, m.location_id, 111000 * sqrt((m.lat - b.lat) ** 2 + ((m.lon - b.lon) * cos(radians(b.lat))) ** 2) AS distance_m
+  FROM (SELECT * FROM city_buildings WHERE {INSIDE}) b LEFT JOIN (SELECT * FROM merged WHERE {INSIDE}) m ON true
+)
+SELECT building_id, arg_min(location_id, (distance_m, location_id)) AS location_id, min(distance_m) AS distance_m FROM pairs GROUP BY building_id"""
+
+RACE_DECIDED_AT_SQL = """
+WITH rows AS (
+  SELECT election_year, cd_municipio, received_at, nr_votavel, coalesce(qt_votos, 0) AS votes
+  FROM (SELECT DISTINCT * FROM count_feed) WHERE nr_votavel NOT IN ('95', '96')
+),
+grid AS (
+  SELECT t.*, n.nr_votavel, coalesce(v.votes, 0) AS votes
+  FROM (SELECT DISTINCT election_year, cd_municipio, received_at FROM rows) t
+  JOIN (SELECT DISTINCT election_year, cd_municipio, nr_votavel FROM rows) n USING (election_year, cd_municipio)
+  LEFT JOIN (SELECT election_year, cd_municipio, received_at, nr_votavel, sum(votes) AS votes FROM rows GROUP BY ALL) v
+    USING (election_year, cd_municipio, received_at, nr_votavel)
+),
+totals AS (
+  SELECT *, sum(votes) OVER (PARTITION BY election_year, cd_municipio, nr_votavel ORDER BY received_at) AS total FROM grid
+),
+leaders AS (
+  SELECT election_year, cd_municipio, received_at, arg_min(nr_votavel, (-total, nr_votavel)) AS leader, sum(total) AS counted
+  FROM totals GROUP BY ALL
+),
+changes AS (
+  SELECT *, lag(leader) OVER race IS DISTINCT FROM leader AS taken, lag(leader) OVER race AS former FROM leaders
+  WINDOW race AS (PARTITION BY election_year, cd_municipio ORDER BY received_at)
+)
+SELECT election_year, cd_municipio, arg_max(leader, received_at) AS winner, max(received_at) FILTER (WHERE taken) AS decided_at,
+       CAST(count(*) FILTER (WHERE taken AND former IS NOT NULL) AS BIGINT) AS lead_changes,
+       CAST(max(counted) FILTER (WHERE taken) AS DOUBLE) / nullif(max(counted), 0) AS counted
+FROM changes GROUP BY ALL"""
+
 SINK_KEYED_JSON_SQL = "SELECT location_id, address, name, lat, lon FROM known_places"
 
 # ------------------------------------------------------------------ data quality
@@ -721,4 +802,8 @@ ALL = {
     "section_result_sheet": SECTION_RESULT_SHEET_SQL,
     "office_totals_by_municipality": OFFICE_TOTALS_BY_MUNICIPALITY_SQL,
     "top_candidates_by_municipality": TOP_CANDIDATES_BY_MUNICIPALITY_SQL,
+    "map_tiles": MAP_TILES_SQL,
+    "locate_by_house_number": LOCATE_BY_HOUSE_NUMBER_SQL,
+    "nearest_polling_place": NEAREST_POLLING_PLACE_SQL,
+    "race_decided_at": RACE_DECIDED_AT_SQL,
 }

@@ -55,6 +55,7 @@ from ballotmap.operators.coords import (
     spread_duplicates,
     spread_until_distinct,
 )
+from ballotmap.operators.counting import race_decided_at
 from ballotmap.operators.forecast import first_return_time, projected_final_share
 from ballotmap.operators.geocode import (
     filter_pending,
@@ -66,6 +67,7 @@ from ballotmap.operators.geocode import (
 )
 from ballotmap.operators.ids import dense_ids
 from ballotmap.operators.joins import join_candidates, join_location_ids, join_party_prefix, join_valid_totals
+from ballotmap.operators.nearest import nearest_places
 from ballotmap.operators.quality import (
     address_spelling_variants,
     duplicate_return_rows,
@@ -79,9 +81,11 @@ from ballotmap.operators.quality import (
 )
 from ballotmap.operators.races import council_seats, unusual_sections
 from ballotmap.operators.returns import RETURN_KEY, latest_returns, section_result_sheets_from_returns, upsert_returns
+from ballotmap.operators.streets import locate_by_house_number
 from ballotmap.operators.summary import project_results, sort_summary
+from ballotmap.operators.tiles import map_tiles
 from ballotmap.plans.export import export_map_files
-from ballotmap.plans.locate import locate
+from ballotmap.plans.locate import locate, locate_two_sources
 from ballotmap.plans.tabulate import (
     DEFAULT_MUNICIPALITY,
     FACT_COLUMNS,
@@ -89,7 +93,7 @@ from ballotmap.plans.tabulate import (
     tabulate,
     tabulate_all_municipalities,
 )
-from ballotmap.session import scratch_path
+from ballotmap.session import materialize, scratch_path
 from ballotmap.sources import documents as docs
 from ballotmap.sources import tables
 from ballotmap.sources.versions import VersionedTable
@@ -508,6 +512,44 @@ def candidate_map_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def map_tiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capital's valid votes per candidate and map tile, at zoom levels 9 to 15.
+
+    A place's votes lie at its looked-up point, moved into the city's box but not spread.
+    """
+    tally = materialize(T.tally_votes(_hot_votes(spark, data_dir)), "tally")
+    places = T.distinct_locations(tally).select(F.col("place_key").alias("location_id"), F.col("display").alias("address"))
+    gazetteer = tables.gazetteer(spark, data_dir)
+    points = clamp_to_bounds(geocode_retry(geocode_lookup(places, gazetteer), gazetteer), _box())
+    valid = tally.where("_valid_rows > 0").select("sq_candidato", "place_key", F.coalesce("_valid_votes", F.lit(0)).alias("votes"))
+    return map_tiles(valid.join(points, F.col("place_key") == F.col("location_id")))
+
+
+def locate_two_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known places located among the gazetteer's exact entries first, then among its approximate ones."""
+    gazetteer = tables.gazetteer(spark, data_dir)
+    exact = F.col("match_kind") == "exato"
+    return locate_two_sources(tables.known_places(spark, data_dir), gazetteer.where(exact), gazetteer.where(~exact), _box())
+
+
+def locate_by_house_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending places put on their street between the surveyed buildings next to their house number."""
+    pending = filter_pending(tables.known_places(spark, data_dir))
+    return locate_by_house_number(pending, tables.city_buildings(spark, data_dir), _box())
+
+
+def nearest_polling_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest located polling place of every surveyed building in the city's box."""
+    box = _box()
+    places = _location(spark, data_dir).raw.where(box.contains("lat", "lon"))
+    return nearest_places(tables.city_buildings(spark, data_dir).where(box.contains("lat", "lon")), places)
+
+
+def race_decided_at_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each past mayoral race was decided on election night."""
+    return race_decided_at(tables.count_feed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 

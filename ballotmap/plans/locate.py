@@ -53,22 +53,37 @@ def locate(
     limit: int | None = None,
     all_records: bool = True,
     configured_limit: int | None = 5,
+    fallback: DataFrame | None = None,
 ) -> Location:
     """Locate places (``location_id, address, name, lat, lon``) against a gazetteer.
 
     By default every pending place is looked up; ``all_records=False`` with a
     ``limit`` (or the configured one) takes the pending places with the smallest
-    ids, for a sample run.
+    ids, for a sample run. Misses are looked up again, ignoring letter case, in ``fallback`` if it is
+    given and else in the same gazetteer.
     """
     box = Box.of(box)
     targets = limit_pending(filter_pending(places), limit, all_records, configured_limit)
     # Written once: the raw and clean outputs, the coverage and the caller all read them.
-    lookups = materialize(geocode_retry(geocode_lookup(targets, gazetteer), gazetteer), "lookups")
+    lookups = materialize(geocode_retry(geocode_lookup(targets, gazetteer), gazetteer if fallback is None else fallback), "lookups")
     raw = merge_coordinates(places, lookups)
     clean = materialize(spread_duplicates(clamp_to_bounds(raw, box), box, meters, seed), "clean")
     return Location(raw=raw, clean=clean, lookups=lookups, coverage=geocode_coverage(lookups, box))
 
 
+def locate_two_sources(places: DataFrame, first: DataFrame, fallback: DataFrame, box: Box | dict | None = CITY_BOX) -> DataFrame:
+    """Locate places in a trusted gazetteer and only its misses in another one.
+
+    Returns (location_id, raw_lat, raw_lon, source, lat, lon) for every place. ``source`` is 'first' or
+    'fallback' where a pending place was found, else null. The fallback is never asked about a place
+    that the first gazetteer knows.
+    """
+    found = locate(places, first, box, fallback=fallback)
+    source = F.when(F.col("pass") == 1, "first").when(F.col("pass") == 2, "fallback").alias("source")
+    rows = found.combined().join(found.lookups.select("location_id", source), "location_id", "left")
+    return rows.select("location_id", "raw_lat", "raw_lon", "source", "lat", "lon")
+
+
 def resume_locate(
     spark,
     earlier_raw_path: str,

@@ -10,6 +10,8 @@ CANDIDACIES = "candidacies"
 PARTY_LIST = "party_list"
 KNOWN_PLACES = "known_places"
 GAZETTEER = "gazetteer"
+CITY_BUILDINGS = "city_buildings"
+COUNT_FEED = "count_feed"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,11 @@ def known_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, GAZETTEER)
+
+
+def city_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CITY_BUILDINGS)
+
+
+def count_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, COUNT_FEED)
