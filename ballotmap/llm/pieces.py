@@ -6,6 +6,8 @@ import re
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
 _MARK = "\x01"
+_BLANKS = re.compile(r" (?<=\s )")
+_UNUSUAL_LINE_END = re.compile(r"\n(?:\s|(?<=\s\n))")
 
 
 def pieces(text: str) -> list[str]:
@@ -23,3 +25,13 @@ def pieces(text: str) -> list[str]:
         else:
             out[-1] += " " + part
     return out
+
+
+def line_pieces(text: str) -> list[str]:
+    """As :func:`pieces`, but line ends without other white space around them are pieces of their own.
+
+    Words at the ends of lines are then the same pieces as elsewhere.
+    """
+    if _MARK in text or _UNUSUAL_LINE_END.search(text) or _BLANKS.search(text):
+        return pieces(text)
+    return text.replace("\n", "\x01\n\x01").replace(" ", "\x01 ").split(_MARK)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ballotmap.llm.pieces import pieces
+from ballotmap.llm.pieces import line_pieces
 from ballotmap.llm.storage import create_file, open_file
 from ballotmap.session import materialize
 
@@ -34,13 +34,13 @@ SAMPLE = 64
 #: A shard is closed after so many ids or documents.
 SHARD_IDS, SHARD_DOCS = 1 << 26, 1 << 20
 #: A worker remembers the ids of pieces up to so many characters in all.
-REMEMBERED_CHARS = 6_000_000
+REMEMBERED_CHARS = 16_000_000
 #: So many pieces are encoded as one text.
 JOINED = 64
 #: Texts are encoded in slices of at most so many rows and about so many characters.
 SLICE_ROWS, SLICE_CHARS = 4096, 8_000_000
-#: A piece that is a word of Latin letters, perhaps with a full stop or comma: its pre-tokens are plain.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?")
+#: A piece of words in Latin letters, perhaps with full stops, commas and line ends: its pre-tokens are plain.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?(?:\n[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?)*")
 MANIFEST = "part int, shard int, path string, docs long, ids long, width int"
 _ENCODERS: dict[int, PieceEncoder] = {}
 
@@ -95,7 +95,7 @@ def _byte_names() -> dict[int, int]:
     """Characters by which byte-level vocabularies write bytes: printable ones stand for themselves, the others follow from 256 on."""
     printable = [b for b in range(256) if 33 <= b <= 126 or (b >= 161 and b != 173)]
     others = [b for b in range(256) if b not in printable]
-    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)} | {1: 1}  # 1 marks the cuts
+    return {b: b for b in printable} | {b: 256 + k for k, b in enumerate(others)} | {1: 1, 2: 2}  # these mark cuts
 
 
 BYTE_NAMES = _byte_names()
@@ -111,7 +111,7 @@ class PieceEncoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         spec = json.loads(vocabulary)
         before = spec["pre_tokenizer"] or {}
-        self.cut = pieces if before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec["normalizer"] else lambda text: [text]
+        self.cut = line_pieces if before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec["normalizer"] else lambda text: [text]
         sizes = [(i, len(token)) for token, i in spec["model"]["vocab"].items()] + [(t["id"], len(t["content"].encode())) for t in spec["added_tokens"]]
         self.bytes = np.zeros(max(i for i, _ in sizes) + 1, np.int64)
         for i, size in sizes:
@@ -124,12 +124,14 @@ class PieceEncoder:
 
     def _learn(self, new: list[str]) -> None:
         """Encode pieces in runs if their pre-tokens are the same wherever they stand, and the others alone."""
-        words = [p for p in new if _WORD.fullmatch(p)] if self.cut is pieces else []
+        words = [p for p in new if _WORD.fullmatch(p)] if self.cut is line_pieces else []
         others = set(new).difference(words)
-        runs = [p for p in others if p[:1] == " " and not p[-1].isspace()] if self.cut is pieces else []
+        runs = [p for p in others if p[:1] == " " and not p[-1].isspace()] if self.cut is line_pieces else []
         alone = list(others.difference(runs))
-        marked = [p if p[-1] not in ".," else f"{p[:-1]}\x01{p[-1]}" for p in words]
-        self._learn_runs(self.words, words, ["\x01".join(marked[k : k + JOINED]).encode().decode("latin-1").translate(BYTE_NAMES) for k in range(0, len(words), JOINED)])
+        marked = "\x02".join("\x01".join(words[k : k + JOINED]) for k in range(0, len(words), JOINED))
+        for mark, cut in ((".", "\x01."), (",", "\x01,"), ("\n", "\x01\n\x01")):
+            marked = marked.replace(mark, cut)
+        self._learn_runs(self.words, words, marked.encode().decode("latin-1").translate(BYTE_NAMES).split("\x02"))
         self._learn_runs(self.tokenizer, runs, ["".join(runs[k : k + JOINED]) for k in range(0, len(runs), JOINED)])
         for piece, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(e.ids, f"<u{self.width}").tobytes()
@@ -146,15 +148,19 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         cut = [self.cut(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
+        found = [list(map(self.known.get, c)) for c in cut]
+        missing = [[k for k, packed in enumerate(f) if packed is None] if None in f else [] for f in found]
+        new = list({c[k] for c, m in zip(cut, missing, strict=True) for k in m})
         self._learn(new)
-        out = [b"".join(map(self.known.__getitem__, c)) for c in cut]
+        for c, f, m in zip(cut, found, missing, strict=True):
+            for k in m:
+                f[k] = self.known[c[k]]
         if self.held < REMEMBERED_CHARS:
             self.held += sum(map(len, new))
         else:  # what came first, and so is likely to be frequent, stays
             for piece in new:
                 del self.known[piece]
-        return out
+        return [b"".join(f) for f in found]
 
 
 def write_token_ids(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int = 0) -> DataFrame:
