@@ -58,12 +58,21 @@ class Pseudonymiser:
         while True:
             left, right = value >> half, value & mask
             for step in range(ROUNDS):
-                mixed = hashlib.blake2b(right.to_bytes(length, "big"), key=self.key, person=f"{format_name[:8]}/{step}".encode(), salt=str(size % 10**16).encode(), digest_size=length)
-                left, right = right, left ^ (int.from_bytes(mixed.digest(), "big") & mask)
+                left, right = right, left ^ (self._mask(right, size, length, f"{format_name[:8]}/{step}") & mask)
             value = (left << half) | right
             if value < size:
                 return value
 
+    def _mask(self, half: int, size: int, length: int, use: str) -> int:
+        """``length`` bytes that depend on the key and one half of the value; long ones come from several digests."""
+        data, out = half.to_bytes(length, "big"), b""
+        while len(out) < length:
+            digest = hashlib.blake2b(
+                data, key=self.key, person=use.encode(), salt=str(size % 10**16).encode(), digest_size=min(64, length - len(out)), node_offset=len(out) // 64
+            )
+            out += digest.digest()
+        return int.from_bytes(out, "big")
+
     def text(self, value: str, alphabet: str, format_name: str) -> str:
         """Permute the strings of this length over ``alphabet``."""
         base, number = len(alphabet), 0
@@ -135,9 +144,15 @@ class Pseudonymiser:
             if not (new[:3] in ("000", "666") or new[0] == "9" or new[4:6] == "00" or new[7:] == "0000"):
                 return new
 
-    def card(self, value: str) -> str:
-        """Permutes all digits but the last, which keeps the checksum as valid or invalid as it was."""
+    def card(self, value: str) -> str | None:
+        """Permutes all digits but the last, which keeps the checksum as valid or invalid as it was.
+
+        Numbers of 16 digits are taken for card numbers as they are. Others need a valid checksum,
+        since time stamps and serial numbers look alike.
+        """
         digits = "".join(filter(str.isdigit, value))
+        if len(digits) != 16 and (int(digits[-1]) + _luhn(digits[:-1])) % 10:
+            return None
         new = self.digits(digits[:-1], "card")
         return _filled(value, new + str((int(digits[-1]) + _luhn(digits[:-1]) - _luhn(new)) % 10))
 
@@ -183,7 +198,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Replaced are e-mail addresses, long hexadecimal secrets, IBANs with valid check digits, calendar
     dates, IPv4 addresses, international phone numbers, national numbers like 123-45-6789 and card or
-    account numbers of 13 to 19 digits. All other text stays. A null text stays null with count 0. A
+    account numbers of 16 digits, or of 13 to 19 with a valid checksum. All other text stays. A null text stays null with count 0. A
     column named n_replaced is replaced.
     """
     kept = [c for c in docs.columns if c != "n_replaced"]
