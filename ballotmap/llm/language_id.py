@@ -138,7 +138,7 @@ def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> D
             out.append((languages[best], float(min(max(cosines[best], 0.0), 1.0))))
         return pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    return docs.select(*kept, predict(F.col("text").cast("string")).alias("found")).select(*kept, "found.*")
+    return docs.select(F.struct(*kept).alias("row"), predict(F.col("text").cast("string")).alias("found")).select("row.*", "found.*")
 
 
 def held_out(doc_id: str = "doc_id"):
