@@ -70,19 +70,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     found = None
     for k in range(passes):
         own = items.where(F.pmod("item", F.lit(passes)) == k)
-        places = own.select("n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+        places = own.select("item", "n_words", F.posexplode("shingles").alias("offset", "shingle")).distinct()
         # The plain posexplode adds a filter that computes the shingles of a text once more for each word.
         hits = texts.select("doc_id", "version", "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(F.broadcast(places), "shingle")
         start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.size("shingles") - F.col("n_words").cast("int") + width - 1))
-        hits = hits.select("doc_id", "version", "n_words", start.alias("start"), F.slice("shingles", start + 1, F.col("n_words").cast("int") - width + 1).alias("shingles"))
+        hits = hits.select("doc_id", "version", "n_words", "item", start.alias("start"), F.slice("shingles", start + 1, F.col("n_words").cast("int") - width + 1).alias("shingles"))
         found = hits if found is None else found.union(hits)
     key = ["doc_id", "version", "start", "n_words"]
+    found = materialize(found, "hits")
     windows = materialize(found.groupBy(*key).agg(F.first("shingles").alias("shingles")), "windows")
+    # Fingerprints are compared only where window and item share a shingle.
+    pairs = materialize(found.select(F.struct(*key).alias("window"), "item").distinct(), "pairs")
     of_windows, of_items = _weights(windows, key, "shingles"), _weights(items, ["item"], "shingles")
     # Written first: the optimiser would copy the 64 terms of a fingerprint into every block.
-    left = _blocks(materialize(_fingerprints(of_windows, key), "prints"), radius)
+    prints = materialize(_fingerprints(of_windows, key), "prints")
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"window.{c}")) for c in key))
+    left = _blocks(prints.join(pairs, same).drop("window"), radius)
     right = _blocks(materialize(_fingerprints(of_items, ["item"]), "prints"), radius).select("item", "block", "value", F.col("print").alias("other"), F.col("total").alias("item_total"))
-    near = left.join(right, ["block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= radius)
+    near = left.join(right, ["item", "block", "value"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= radius)
     near = near.select(*key, "item", "total", "item_total").distinct()
     shared = (
         near.join(of_windows, key).join(of_items.withColumnRenamed("weight", "item_weight"), ["item", "shingle"])
@@ -95,5 +100,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item was found; rows without doc_id stay."""
-    return docs.join(find_benchmark_items(docs, benchmark, width, similarity).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in whose text no benchmark item was found.
+
+    Rows are judged by their text alone: equal texts go or stay together, also without doc_id, and other
+    texts under the same doc_id stay. Rows without text stay.
+    """
+    key = F.xxhash64("text")
+    found = find_benchmark_items(docs.select(key.alias("doc_id"), "text"), benchmark, width, similarity).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, key == F.col("found"), "left_anti")
