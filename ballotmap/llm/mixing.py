@@ -55,7 +55,7 @@ def planned_copies(
     runs = runs.withColumn("earlier", F.coalesce(earlier, F.lit(0)))
     targets = source_targets(runs, weights, most).withColumnRenamed("source", "s")
     runs = runs.join(targets, F.col("source").eqNullSafe(F.col("s"))).select("s", F.col("part").alias("p"), "first", "earlier", "source_size", "target")
-    offset = F.lit((seed * 0.6180339887498949 + 0.5) % 1)
+    offset = F.pmod(F.xxhash64(F.lit(seed), "s"), F.lit(1 << 30)) / (1 << 30)
     rank = F.col("place") - F.col("first") + F.col("earlier")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     copies = F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)
