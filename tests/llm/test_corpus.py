@@ -83,6 +83,22 @@ def test_vectors_match_all_pairs(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for length in (3, 24, 70):  # three texts' embeddings of each model, each with a close copy
+        centres = rng.normal(size=(150, length))
+        centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+        rows += [v.tolist() for v in np.concatenate([centres, centres + rng.normal(scale=0.02 / np.sqrt(length), size=centres.shape)])]
+    rows += [[1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0]]
+    got = {r["vec_id"]: r for r in link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()}
+    assert len(got) == len(rows)
+    for first in (0, 300, 600):
+        assert all(got[first + k]["component_id"] == got[first + k + 150]["component_id"] for k in range(150))
+        assert {got[first + k]["component_id"] // 300 for k in range(300)} == {first // 300}
+    assert [got[900 + k]["n_links"] for k in range(2)] == [1, 1]
+
+
 @pytest.mark.parametrize("shared", [0.0, 0.3])
 def test_vectors_near_the_threshold_are_linked(spark, shared):
     """Pairs at cosine 0.90 to 0.92 in 64 dimensions, also where all vectors have a large mean in common."""
