@@ -14,41 +14,65 @@ from ballotmap.llm.language_id import UNKNOWN, held_out, identify, learn_prototy
 from ballotmap.llm.mixing import mix_sources
 from ballotmap.llm.ngram_join import linked_groups
 from ballotmap.llm.sharding import assign_shards
-from ballotmap.session import scratch_path
+from ballotmap.session import materialize, scratch_path
 from ballotmap.sources.tables import read_table
 
 SHARDS = 16
+#: A text of at least so many characters is in no known language if its cosine with all profiles is lower.
+#: Shorter ones have too few letters to tell.
+JUDGED_FROM, LEAST_SCORE = 200, 0.1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised.
+    """Drops documents in which no language can be recognised, and fills in missing languages.
 
-    If no document has a label to learn from, only texts that are null or have no letter are dropped.
+    Dropped are texts that are null, have no letter, or are long and resemble no known language. A document without
+    ``lang`` gets the language recognised; given ones stay. If no document has a label to learn from, only texts
+    that are null or have no letter are dropped. Each row is judged by its own text.
     """
     languages, prototypes = learn_prototypes(docs.where(~held_out()))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, languages, prototypes).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = identify(docs.select(F.struct(*docs.columns).alias("doc"), "text"), languages, prototypes)
+    found = found.where((F.col("lang_pred") != UNKNOWN) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < JUDGED_FROM)))
+    return found.select(*(F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else f"doc.`{c}`" for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates."""
-    groups = linked_groups(docs)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Groups are made of texts, so copies without doc_id or under the same one are found too, and a text
+    stays that merely shares its doc_id with a duplicate. Of rows that agree in every column one stays. Null
+    texts and texts without words belong to no group and all stay.
+    """
+    text, row = F.xxhash64("text"), F.xxhash64(*docs.columns)
+    groups = linked_groups(docs.select(text.alias("doc_id"), "text")).where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    members = docs.select(text.alias("key"), "doc_id", row.alias("row")).join(groups, "key").select("component_id", rank.alias("rank"))
+    members = materialize(members.groupBy("component_id", "rank").count(), "members")
+    first = members.groupBy("component_id").agg(F.min("rank").alias("first"))
+    marked = members.join(first, "component_id").select("rank.row", (F.col("rank") == F.col("first")).alias("kept"), "count").where("not kept or count > 1")
+    marked = materialize(marked, "marked")
+    single = docs.join(marked, row == marked["row"], "left_anti")
+    repeated = docs.join(marked.where("kept"), row == marked["row"], "left_semi").dropDuplicates()
+    return single.union(repeated)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain a benchmark item."""
+    """Drops documents whose text contains a benchmark item; null texts stay. Each row is judged by its own text."""
     return remove_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that each source has its target weight."""
+    """Repeats or leaves out documents so that each source has its target weight.
+
+    Documents without source are a source of their own. Null texts have no words and count by their number.
+    """
     return mix_sources(docs)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds shard and slot."""
+    """Adds shard and slot to every row, whatever it holds; the sizes of any two shards differ by one at most."""
     return assign_shards(docs, SHARDS)
 
 
