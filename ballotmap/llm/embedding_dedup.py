@@ -24,7 +24,7 @@ from ballotmap.llm.components import connected_components
 from ballotmap.session import materialize
 
 #: Least width of a table in bits, and the probability with which a pair at the threshold is found.
-LEAST_BITS, FOUND = 24, 0.98
+LEAST_BITS, FOUND = 20, 0.98
 #: The rotations are learned from about so many vectors, chosen by a hash of their values.
 FIT_ROWS = 20_000
 #: A length of vectors with fewer rows in that sample gets rotations that are not fitted to them.
