@@ -55,7 +55,7 @@ from ballotmap.operators.coords import (
     spread_duplicates,
     spread_until_distinct,
 )
-from ballotmap.operators.counting import race_decided_at
+from ballotmap.operators.counting import project_counts, race_decided_at
 from ballotmap.operators.forecast import first_return_time, projected_final_share
 from ballotmap.operators.geocode import (
     filter_pending,
@@ -701,6 +701,19 @@ def sampled_place_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projected_final_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final shares of the latest election in the count feed, projected from what its first half hour brought.
+
+    The two elections before it teach how sections differ and how long that lasts.
+    """
+    counts = tables.count_feed(spark, data_dir)
+    nights = counts.groupBy("election_year").agg(F.min("received_at").alias("start")).orderBy(F.desc("election_year")).limit(3).collect()
+    if len(nights) < 3:
+        raise ValueError("a projection needs the counts of three elections")
+    (year, start), (last, _), (before, _) = nights
+    return project_counts(counts, year, start + datetime.timedelta(minutes=30), (before, last))
+
+
+def projected_runoff_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runoff mayoral shares projected from the returns of the first hour, weighted by round-1 zone sizes."""
     votes = tables.section_votes(spark, data_dir)
     start = first_return_time(votes)

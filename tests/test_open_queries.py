@@ -60,7 +60,7 @@ def test_projection_corrects_biased_early_returns(spark):
 
 
 def test_projection_job_runs_on_the_tables(spark, small_dir):
-    rows = jobs.projected_final_share_job(spark, small_dir).collect()
+    rows = jobs.projected_runoff_share_job(spark, small_dir).collect()
     assert rows
     for r in rows:
         assert 0 <= r.reported_share <= 100 and r.reported_sections <= r.total_sections
