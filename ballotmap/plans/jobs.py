@@ -96,7 +96,7 @@ from ballotmap.plans.tabulate import (
 from ballotmap.session import materialize, scratch_path
 from ballotmap.sources import documents as docs
 from ballotmap.sources import tables
-from ballotmap.sources.versions import VersionedTable
+from ballotmap.sources.versions import PartedTable, VersionedTable
 
 HOT = DEFAULT_MUNICIPALITY
 
@@ -606,12 +606,13 @@ def validate_vote_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_section_returns_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the returns into the keyed results table at ``table``: one current row per section, office and ballot.
 
-    By default the table is a new one.
+    By default the table is a new one. Only municipalities with a return in the batch are written anew.
     """
     returns = tables.section_votes(spark, data_dir)
-    results = VersionedTable(spark, table or scratch_path(spark, "returns"))
-    merged = results.update(lambda current: latest_returns(returns) if current is None else upsert_returns(current, returns))
-    return merged.select(*RETURN_KEY, "dt_carga", "qt_votos", "sq_candidato", "nm_local_votacao", "ds_local_votacao_endereco")
+    results = PartedTable(spark, table or scratch_path(spark, "returns"), T.MUNICIPALITY)
+    results.update(returns, lambda current, batch: latest_returns(batch) if current is None else upsert_returns(current, batch))
+    merged = results.read()
+    return (latest_returns(returns) if merged is None else merged).select(*RETURN_KEY, "dt_carga", "qt_votos", "sq_candidato", "nm_local_votacao", "ds_local_votacao_endereco")
 
 
 def council_seats_job(spark: SparkSession, data_dir: str) -> DataFrame:
