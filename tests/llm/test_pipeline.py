@@ -37,13 +37,16 @@ def texts(df):
     return Counter((r.doc_id, r.text) for r in df.collect())
 
 
-def test_one_row_of_each_group_stays(spark, docs):
+def test_one_row_of_each_group_stays(spark, docs, scratch_dir):
     before, after = texts(docs), texts(pipeline.one_of_each_group(spark, docs, ""))
     gone = before - after
     assert not after - before
     copies = [k for k in before if k[0] in (51, None) and k[1] and len(k[1]) > 100]
     assert gone == Counter([*copies, (60, "a row that is there twice with all its columns")])
-    assert pipeline.one_of_each_group(spark, docs, "").columns == docs.columns
+    docs.write.parquet(f"{scratch_dir}/d")
+    read = spark.read.parquet(f"{scratch_dir}/d")
+    assert texts(pipeline.one_of_each_group(spark, read, "")) == after
+    assert pipeline.one_of_each_group(spark, read, "").columns == docs.columns
     assert pipeline.one_of_each_group(spark, docs.where("false"), "").count() == 0
 
 
