@@ -6,6 +6,7 @@ documents with the same columns; the last one adds the shard and the place in it
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,21 +42,25 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Groups are made of texts, so copies without doc_id or under the same one are found too, and a text
-    stays that merely shares its doc_id with a duplicate. Of rows that agree in every column one stays. Null
-    texts and texts without words belong to no group and all stay.
+    Rows are told apart by their place in the files that ``docs`` is read from, not by doc_id. So copies without
+    doc_id or under the same one are found, and a text stays that merely shares its doc_id with a duplicate. Null
+    texts and texts without words belong to no group and all stay. Rows that do not come from files
+    are written first.
     """
-    text, row = F.xxhash64("text"), F.xxhash64(*docs.columns)
-    groups = linked_groups(docs.select(text.alias("doc_id"), "text")).where("n_shingles > 0").select(F.col("doc_id").alias("key"), "component_id").distinct()
-    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
-    members = docs.select(text.alias("key"), "doc_id", row.alias("row")).join(groups, "key").select("component_id", rank.alias("rank"))
-    members = materialize(members.groupBy("component_id", "rank").count(), "members")
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = materialize(docs, "documents")
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    groups = linked_groups(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id")
+    ids = docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row.alias("row")).alias("rank"))
+    # Only rows of groups with several members have to be ranked.
+    shared = groups.where("row != component_id").select("component_id").distinct()
+    members = materialize(groups.join(shared, "component_id", "left_semi").join(ids, "row"), "members")
     first = members.groupBy("component_id").agg(F.min("rank").alias("first"))
-    marked = members.join(first, "component_id").select("rank.row", (F.col("rank") == F.col("first")).alias("kept"), "count").where("not kept or count > 1")
-    marked = materialize(marked, "marked")
-    single = docs.join(marked, row == marked["row"], "left_anti")
-    repeated = docs.join(marked.where("kept"), row == marked["row"], "left_semi").dropDuplicates()
-    return single.union(repeated)
+    gone = materialize(members.join(first, "component_id").where("rank != first").select(F.col("row").alias("gone")), "gone")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row"))
+    return rows.join(gone, F.col("row") == F.col("gone"), "left_anti").select("doc.*")
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
