@@ -142,18 +142,19 @@ def round_comparison(votes: DataFrame, office: str = "Prefeito") -> DataFrame:
 
 def office_totals_by_municipality(votes: DataFrame, invalid: tuple[str, ...] = INVALID_BALLOTS) -> DataFrame:
     """Votes, valid votes, sections, places and candidates per municipality, round and office."""
-    candidate = F.when(~F.col(CANDIDATE).isin(*PLACEHOLDER_IDS), F.col(CANDIDATE))
-    # The distinct counts copy every row three times, so rows are summed by what they count first.
-    rows = with_place_key(votes).groupBy(MUNICIPALITY, "nr_turno", OFFICE, "nr_zona", "nr_secao", PLACE_KEY, candidate.alias(CANDIDATE)).agg(
+    race = [MUNICIPALITY, "nr_turno", OFFICE]
+    # Without the candidate there are few rows for each section, so little is left to count.
+    rows = with_place_key(votes).groupBy(*race, "nr_zona", "nr_secao", PLACE_KEY).agg(
         sum_or_zero(COUNT).alias("votes"),
         sum_or_zero(F.when(is_valid_ballot(BALLOT, invalid), F.col(COUNT))).alias("valid"),
     )
-    return rows.groupBy(MUNICIPALITY, "nr_turno", OFFICE).agg(
+    candidates = votes.where(~F.col(CANDIDATE).isin(*PLACEHOLDER_IDS)).select(*race, CANDIDATE).distinct()
+    return rows.unionByName(candidates, allowMissingColumns=True).groupBy(*race).agg(
         sum_or_zero("votes").alias("votes"),
         sum_or_zero("valid").alias("valid"),
         F.count_distinct("nr_zona", "nr_secao").cast("long").alias("sections"),
         F.count_distinct(PLACE_KEY).cast("long").alias("places"),
-        F.count_distinct(CANDIDATE).cast("long").alias("candidates"),
+        F.count(CANDIDATE).cast("long").alias("candidates"),
     )
 
 
