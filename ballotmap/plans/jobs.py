@@ -610,7 +610,7 @@ def upsert_section_returns_job(spark: SparkSession, data_dir: str, table: str |
     """
     returns = tables.section_votes(spark, data_dir)
     results = PartedTable(spark, table or scratch_path(spark, "returns"), T.MUNICIPALITY)
-    results.update(returns, lambda current, batch: latest_returns(batch) if current is None else upsert_returns(current, batch))
+    results.update(returns, upsert_returns)
     merged = results.read()
     return (latest_returns(returns) if merged is None else merged).select(*RETURN_KEY, "dt_carga", "qt_votos", "sq_candidato", "nm_local_votacao", "ds_local_votacao_endereco")
 

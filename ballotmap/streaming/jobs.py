@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ballotmap.plans.tabulate import DEFAULT_MUNICIPALITY
 from ballotmap.session import scratch_path
 from ballotmap.sources import tables
-from ballotmap.operators.returns import latest_returns
+from ballotmap.operators.returns import RETURN_KEY
 from ballotmap.streaming import returns as S
 
 
@@ -21,10 +21,10 @@ def _source(spark: SparkSession, data_dir: str):
     return path, tables.section_votes(spark, data_dir).schema
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, build, keys, **options) -> S.ChangelogTable:
+def _run(spark: SparkSession, data_dir: str, name: str, build, keys) -> S.ChangelogTable:
     source, schema = _source(spark, data_dir)
     root = scratch_path(spark, name)
-    return S.keep_running(spark, source, schema, build, keys, f"{root}/table", f"{root}/checkpoint", name, **options)
+    return S.keep_running(spark, source, schema, build, keys, f"{root}/table", f"{root}/checkpoint", name)
 
 
 def stream_candidate_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +53,17 @@ def stream_arrival_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current count per section, office and ballot, corrections replacing earlier counts."""
-    table = _run(spark, data_dir, "latest_returns", S.latest_return_updates, S.RETURN_KEY, reduce=latest_returns)
-    return S.latest_returns_view(table, spark).select(*S.RETURN_KEY, "dt_carga", "qt_votos")
+    source, schema = _source(spark, data_dir)
+    root = scratch_path(spark, "latest_returns")
+    current = S.keep_latest_returns(spark, source, schema, f"{root}/table", f"{root}/checkpoint")
+    return current.select(*RETURN_KEY, "dt_carga", "qt_votos")
 
 
-def stream_late_returns_job(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+def late_returns(spark: SparkSession, deliveries: str, arrival: str) -> DataFrame:
     """Every return with a flag for arriving behind the event-time watermark (one-hour delay).
 
-    ``source`` may name a folder of arrival files read one per micro-batch; by
-    default the table file is read as the stream.
+    ``deliveries`` is a folder of parquet files with returns; their column ``arrival`` numbers the deliveries.
     """
-    default_source, schema = _source(spark, data_dir)
     root = scratch_path(spark, "late_returns")
-    return S.flag_late_returns(spark, source or default_source, schema, f"{root}/out", f"{root}/checkpoint")
+    schema = spark.read.parquet(deliveries).schema
+    return S.flag_late_returns(spark, deliveries, schema, f"{root}/out", f"{root}/checkpoint", max_files_per_trigger=None, arrival=arrival)

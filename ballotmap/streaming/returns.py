@@ -1,13 +1,14 @@
 """Structured Streaming over section returns: running totals, live shares, arrival windows, upserts.
 
-Most jobs are stateful streaming aggregations in update mode; current returns are reduced
-in each micro-batch alone and merged on reading, without state. The changed rows go, through ``foreachBatch``, into a *changelog table*: one parquet folder per
+Most jobs are stateful streaming aggregations in update mode. The changed rows go, through
+``foreachBatch``, into a *changelog table*: one parquet folder per
 micro-batch (``epoch=<n>``). The current value of a key is its row from the
 latest epoch. A replayed epoch whose folder is already committed is skipped,
 so a restart from the checkpoint never counts a batch twice, and nothing is
 ever deleted. No watermark is set on the totals, so late and repeated rows
 always count; state is bounded by the number of keys (candidates, places,
-sections), not by the number of rows.
+sections), not by the number of rows. Current returns need no state: each micro-batch is merged
+into a stored table, of which it rewrites the municipalities it touches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from ballotmap.functions.numeric import vote_share
 from ballotmap.functions.text import is_valid_ballot
 from ballotmap.operators.returns import CARRIED as RETURN_CARRIED
-from ballotmap.operators.returns import RETURN_KEY, latest_returns
+from ballotmap.operators.returns import RETURN_KEY, upsert_returns
 from ballotmap.operators.tally import (
     BALLOT,
     BALLOT_NAME,
@@ -37,7 +38,7 @@ from ballotmap.operators.tally import (
     ADDRESS,
     with_place_key,
 )
-from ballotmap.sources.versions import folders
+from ballotmap.sources.versions import PartedTable, folders
 
 
 #: Bytes of input in one micro-batch, so that a first run over a large table can restart midway.
@@ -93,20 +94,15 @@ class ChangelogTable:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_until_caught_up(
-    updates: DataFrame,
-    table: ChangelogTable,
-    checkpoint: str,
-    name: str,
-    output_mode: str = "update",
-    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+def run_batches(
+    rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Run a streaming query over everything available now, writing changed rows, reduced, to ``table``."""
+    """Run a streaming query over everything available now, handing each micro-batch and its number to ``write``."""
     query = (
-        updates.writeStream.outputMode(output_mode)
+        rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
-        .foreachBatch(lambda batch, epoch: table.write_batch(reduce(batch), epoch))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -195,56 +191,35 @@ def arrival_windows_view(table: ChangelogTable, spark: SparkSession) -> DataFram
 # ---------------------------------------------------------------- latest returns
 
 
-def latest_return_updates(returns: DataFrame) -> DataFrame:
-    """The columns of a return. The stream keeps no state: each micro-batch is reduced alone."""
-    return returns.select(*RETURN_KEY, *RETURN_CARRIED)
-
+def keep_latest_returns(
+    spark: SparkSession, source: str, schema: StructType, path: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Upsert each micro-batch of returns into the keyed table at ``path``; returns its current rows.
 
-def latest_returns_view(table: ChangelogTable, spark: SparkSession) -> DataFrame:
-    """Current row per section, office and ballot over all micro-batches: latest stamp, then largest count."""
-    return latest_returns(table.rows(spark))
+    A micro-batch rewrites only the municipalities it brings returns of. The latest stamp wins, then the largest
+    count, whatever the order of arrival, so a micro-batch that is repeated after a stop changes nothing.
+    """
+    returns = read_stream(spark, source, schema, max_files_per_trigger).select(*RETURN_KEY, *RETURN_CARRIED)
+    run_batches(returns, lambda batch, _: PartedTable(batch.sparkSession, path, MUNICIPALITY).update(batch, upsert_returns), checkpoint, "latest_returns")
+    current = PartedTable(spark, path, MUNICIPALITY).read()
+    return spark.createDataFrame([], returns.schema) if current is None else current
 
 
 # ---------------------------------------------------------------- late returns
 
 
-class LateReturnFlagger:
-    """Flag rows whose stamp is behind the event-time watermark when their micro-batch arrives.
+def with_watermarks(returns: DataFrame, delay_seconds: int) -> DataFrame:
+    """Add the event-time ``watermark`` at each row's arrival, and whether the row came ``late``.
 
-    As in Spark's own watermarking, the watermark of batch ``n`` is the largest
-    ``dt_carga`` of the batches before it minus ``delay``; it moves only at batch
-    boundaries. Per-batch maxima are kept beside the output, so a replayed batch
-    gets the same watermark.
+    The watermark of an ``arrival_batch`` is the largest ``dt_carga`` of all earlier ones minus the delay; the first
+    has none. Rows without a stamp, or without an arrival number, are never late.
     """
-
-    def __init__(self, path: str, delay_seconds: int):
-        self.rows = ChangelogTable(f"{path.rstrip('/')}/rows", ())
-        self.marks = ChangelogTable(f"{path.rstrip('/')}/marks", ())
-        self.delay_seconds = delay_seconds
-
-    def _watermark(self, spark: SparkSession, epoch: int):
-        if not self.marks.has(spark):
-            return None
-        marks = self.marks.rows(spark).where(F.col("epoch") < F.lit(epoch))
-        return marks.agg(F.max("max_stamp")).collect()[0][0]
-
-    def write_batch(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if self.rows.has(spark, epoch):
-            return
-        top = self._watermark(spark, epoch)
-        if top is None:
-            watermark = F.lit(None).cast("timestamp")
-        else:
-            watermark = F.lit(top).cast("timestamp") - F.expr(f"INTERVAL {int(self.delay_seconds)} SECONDS")
-        flagged = batch.withColumn("watermark", watermark).withColumn(
-            "late", F.coalesce(F.col("dt_carga") < F.col("watermark"), F.lit(False))
-        )
-        self.marks.write_batch(batch.agg(F.max("dt_carga").alias("max_stamp")), epoch)
-        self.rows.write_batch(flagged.withColumn("arrival_batch", F.lit(epoch)), epoch)
-
-    def flagged(self, spark: SparkSession) -> DataFrame:
-        return self.rows.rows(spark).drop("epoch")
+    earlier = Window.orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each arrival.
+    tops = returns.where("arrival_batch is not null").groupBy("arrival_batch").agg(F.max("dt_carga").alias("top"))
+    marks = tops.select("arrival_batch", (F.max("top").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
+    late = F.coalesce(F.col("dt_carga") < F.col("watermark"), F.lit(False))
+    return returns.join(marks, "arrival_batch", "left").withColumn("late", late)
 
 
 def flag_late_returns(
@@ -255,21 +230,21 @@ def flag_late_returns(
     checkpoint: str,
     delay_seconds: int = 3600,
     max_files_per_trigger: int | None = 1,
+    arrival: str | None = None,
 ) -> DataFrame:
-    """Stream returns in arrival order and flag those behind the watermark; returns all rows flagged."""
-    flagger = LateReturnFlagger(out, delay_seconds)
-    stream = read_stream(spark, source, schema, max_files_per_trigger)
+    """Stream returns into the table at ``out`` and flag those that arrived behind the watermark; returns all rows.
+
+    Rows arrive together if they come in one micro-batch or, where the source numbers its deliveries in the column
+    ``arrival``, under one number. With such a column, micro-batches may hold any number of files.
+    """
     cols = ["dt_carga", MUNICIPALITY, "nr_turno", "nr_zona", "nr_secao", OFFICE, BALLOT, COUNT]
-    query = (
-        stream.select(*cols)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .queryName("late_returns")
-        .foreachBatch(flagger.write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return flagger.flagged(spark)
+    numbers = [F.col(arrival).alias("arrival_batch")] if arrival else []
+    returns = read_stream(spark, source, schema, max_files_per_trigger).select(*cols, *numbers)
+    table = ChangelogTable(out, (), returns.schema)
+    run_batches(returns, table.write_batch, checkpoint, "late_returns")
+    rows = table.rows(spark)
+    rows = rows.drop("epoch") if arrival else rows.withColumnRenamed("epoch", "arrival_batch")
+    return with_watermarks(rows, delay_seconds).select(*cols, "watermark", "late", "arrival_batch")
 
 
 StreamBuilder = Callable[[DataFrame], DataFrame]
@@ -285,15 +260,11 @@ def keep_running(
     checkpoint: str,
     name: str,
     max_files_per_trigger: int | None = None,
-    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> ChangelogTable:
-    """Run ``build`` over the stream of ``source`` until caught up, keeping its changes in a changelog table.
-
-    ``reduce`` is applied to each micro-batch before it is written.
-    """
+    """Run ``build`` over the stream of ``source`` until caught up, keeping its changes in a changelog table."""
     updates = build(read_stream(spark, source, schema, max_files_per_trigger))
     table = ChangelogTable(table_path, keys, updates.schema)
-    run_until_caught_up(updates, table, checkpoint, name, reduce=reduce)
+    run_batches(updates, table.write_batch, checkpoint, name, "update")
     return table
 
 
@@ -307,10 +278,10 @@ __all__ = [
     "candidate_total_updates",
     "candidate_totals_view",
     "flag_late_returns",
+    "keep_latest_returns",
     "keep_running",
-    "latest_return_updates",
-    "latest_returns_view",
     "place_share_updates",
     "place_shares_view",
     "read_stream",
+    "with_watermarks",
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.operators.returns import latest_returns
 from ballotmap.sources import tables
+from ballotmap.sources.versions import PartedTable
 from ballotmap.streaming import returns as S
 
 from .sqlcheck import rows_of
@@ -41,11 +42,56 @@ def test_totals_survive_a_restart(spark, votes, scratch):
 def test_latest_returns_ignore_arrival_order(spark, votes, scratch):
     source = f"{scratch}/in"
     _write_arrivals(votes.orderBy(F.col("dt_carga").desc()), source, 3)
-    t = S.keep_running(spark, f"{source}/*", votes.schema, S.latest_return_updates, S.RETURN_KEY, f"{scratch}/t", f"{scratch}/c", "latest", 1)
-    got = S.latest_returns_view(t, spark)
+    got = S.keep_latest_returns(spark, f"{source}/*", votes.schema, f"{scratch}/t", f"{scratch}/c", 1)
     assert rows_of(got) == rows_of(latest_returns(votes), got.columns)
 
 
+def test_latest_returns_survive_a_restart_and_a_repeated_batch(spark, votes, scratch):
+    source = f"{scratch}/in"
+    run = lambda checkpoint: S.keep_latest_returns(spark, f"{source}/*", votes.schema, f"{scratch}/t", f"{scratch}/{checkpoint}")
+    _write_arrivals(votes, source, 4, 0, 2)
+    run("c")
+    _write_arrivals(votes, source, 4, 2, 4)
+    got = run("c")
+    expected = rows_of(latest_returns(votes), got.columns)
+    assert rows_of(got) == expected
+    # A new checkpoint brings every return once more.
+    assert rows_of(run("again")) == expected
+
+
+def test_latest_returns_rewrite_only_municipalities_of_the_batch(spark, votes, scratch):
+    source, path = f"{scratch}/in", f"{scratch}/t"
+    capital = F.col("cd_municipio") == "60011"
+    run = lambda: S.keep_latest_returns(spark, f"{source}/*", votes.schema, path, f"{scratch}/c")
+    votes.write.parquet(f"{source}/0000")
+    run()
+    before = PartedTable(spark, path, "cd_municipio").parts()
+    votes.where(capital).withColumn("dt_carga", F.expr("dt_carga + interval 1 day")).withColumn("qt_votos", F.lit(7).cast(votes.schema["qt_votos"].dataType)).write.parquet(f"{source}/0001")
+    got = run()
+    after = PartedTable(spark, path, "cd_municipio").parts()
+    assert len(before) > 1 and {part for part in before if before[part] != after[part]} == {"60011"}
+    assert {r[0] for r in got.where(capital & F.col("dt_carga").isNotNull()).select("qt_votos").distinct().collect()} == {7}
+
+
+def test_latest_returns_of_an_empty_stream(spark, votes, scratch):
+    votes.limit(0).write.parquet(f"{scratch}/in/0000")
+    got = S.keep_latest_returns(spark, f"{scratch}/in/*", votes.schema, f"{scratch}/t", f"{scratch}/c")
+    assert got.count() == 0 and got.columns == latest_returns(votes).columns
+
+
+@pytest.mark.parametrize("build, keys, view", [
+    (lambda rows: S.place_share_updates(rows, "60011"), S.SHARE_KEY, S.place_shares_view),
+    (S.arrival_window_updates, S.WINDOW_KEY, S.arrival_windows_view),
+], ids=["place_shares", "arrival_windows"])
+def test_shares_and_windows_survive_a_restart(spark, votes, scratch, build, keys, view):
+    source = f"{scratch}/in"
+    run = lambda name: view(S.keep_running(spark, f"{source}/*", votes.schema, build, keys, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", name), spark)
+    _write_arrivals(votes, source, 4, 0, 2)
+    run("stopped")
+    _write_arrivals(votes, source, 4, 2, 4)
+    assert rows_of(run("stopped")) == rows_of(run("whole"))
+
+
 def test_shares_and_windows_equal_batch(spark, votes, scratch, small_dir):
     from ballotmap.plans import jobs
 
@@ -85,6 +131,19 @@ def test_late_flags_follow_the_watermark(spark, votes, scratch):
     assert second.where("late").count() == early.where(F.col("dt_carga") < F.lit(top)).count()
 
 
+def test_late_flags_by_delivery_number(spark, scratch):
+    # Made-up returns: delivery number, minutes after nine o'clock, votes.
+    rows = [(1, 0, 10), (1, 90, 11), (2, 20, 12), (2, 40, 13), (2, None, 14), (3, 200, 15), (4, 139, 16), (4, 140, 17), (None, 0, 18)]
+    made = spark.createDataFrame(rows, "delivery long, minute int, qt_votos long")
+    stamp = F.expr("timestamp'2028-10-01 09:00:00' + make_interval(0, 0, 0, 0, 0, minute, 0)")
+    names = ["cd_municipio", "nr_turno", "nr_zona", "nr_secao", "ds_cargo", "nr_votavel"]
+    made = made.select("delivery", "qt_votos", stamp.alias("dt_carga"), *(F.lit("1").alias(c) for c in names))
+    made.repartition(3).write.parquet(f"{scratch}/in")
+    got = S.flag_late_returns(spark, f"{scratch}/in", made.schema, f"{scratch}/out", f"{scratch}/c", 3600, None, "delivery")
+    # Watermarks: none, 9:30, 9:30 and 11:20.
+    assert {r["qt_votos"]: r["late"] for r in got.collect()} == {10: False, 11: False, 12: True, 13: False, 14: False, 15: False, 16: True, 17: False, 18: False}
+
+
 def test_empty_stream_gives_an_empty_table(spark, votes, scratch):
     source = f"{scratch}/in"
     votes.limit(0).write.parquet(f"{source}/0000")
