@@ -32,3 +32,14 @@ def test_rollup_is_a_hash_aggregate(spark, small_dir):
 
     plan = _plan(ballot_rollup(tables.section_votes(spark, small_dir)))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def _exchanges(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "Exchange" in line and "Single" not in line]
+
+
+def test_current_returns_move_once_by_section(spark, small_dir):
+    from ballotmap.operators.returns import latest_returns
+
+    (moved,) = _exchanges(latest_returns(tables.section_votes(spark, small_dir)))
+    assert "nr_secao" in moved and "nr_votavel" not in moved
