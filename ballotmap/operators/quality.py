@@ -115,9 +115,11 @@ def duplicate_return_rows(votes: DataFrame) -> DataFrame:
 
     One chain of aggregations, each on the previous one's output: whole-row
     groups, then (key, count) groups, then keys, then municipalities. The raw
-    rows are shuffled once; every later step works on reduced rows. (Folding
+    rows are shuffled once, by section, which serves all steps but the last. A section's rows
+    lie together in the input and repeat its place, so they compress well. (Folding
     the second step into the third with a set of counts per key measured slower.)
     """
+    votes = votes.repartition(MUNICIPALITY, "nr_turno", "nr_zona", "nr_secao", "ds_cargo")
     whole = votes.groupBy(*votes.columns).agg(F.count(F.lit(1)).alias("n"))
     per_value = whole.groupBy(MUNICIPALITY, *RETURN_KEY, COUNT).agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")

@@ -43,3 +43,10 @@ def test_current_returns_move_once_by_section(spark, small_dir):
 
     (moved,) = _exchanges(latest_returns(tables.section_votes(spark, small_dir)))
     assert "nr_secao" in moved and "nr_votavel" not in moved
+
+
+def test_repeats_are_counted_after_one_shuffle_by_section(spark, small_dir):
+    from ballotmap.operators.quality import duplicate_return_rows
+
+    last, first = _exchanges(duplicate_return_rows(tables.section_votes(spark, small_dir)))
+    assert "nr_secao" in first and "nr_votavel" not in first and "nr_secao" not in last
