@@ -50,3 +50,10 @@ def test_repeats_are_counted_after_one_shuffle_by_section(spark, small_dir):
 
     last, first = _exchanges(duplicate_return_rows(tables.section_votes(spark, small_dir)))
     assert "nr_secao" in first and "nr_votavel" not in first and "nr_secao" not in last
+
+
+def test_places_per_candidate_use_sketches_that_grow(spark, small_dir):
+    from ballotmap.operators.approx import approx_places_per_candidate
+
+    plan = _plan(approx_places_per_candidate(tables.section_votes(spark, small_dir)))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
