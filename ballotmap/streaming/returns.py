@@ -215,11 +215,11 @@ def with_watermarks(returns: DataFrame, delay_seconds: int) -> DataFrame:
     has none. Rows without a stamp, or without an arrival number, are never late.
     """
     earlier = Window.orderBy("arrival_batch").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each arrival.
+    # One row for each arrival, so few that they go to all tasks; joined by number, an arrival's rows would meet in one.
     tops = returns.where("arrival_batch is not null").groupBy("arrival_batch").agg(F.max("dt_carga").alias("top"))
     marks = tops.select("arrival_batch", (F.max("top").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"))
     late = F.coalesce(F.col("dt_carga") < F.col("watermark"), F.lit(False))
-    return returns.join(marks, "arrival_batch", "left").withColumn("late", late)
+    return returns.join(F.broadcast(marks), "arrival_batch", "left").withColumn("late", late)
 
 
 def flag_late_returns(

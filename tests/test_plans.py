@@ -57,3 +57,13 @@ def test_places_per_candidate_use_sketches_that_grow(spark, small_dir):
 
     plan = _plan(approx_places_per_candidate(tables.section_votes(spark, small_dir)))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_watermarks_do_not_move_the_returns(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from ballotmap.streaming.returns import with_watermarks
+
+    votes = tables.section_votes(spark, small_dir).withColumn("arrival_batch", F.col("nr_zona") % 3)
+    plan = _plan(with_watermarks(votes, 3600))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
