@@ -67,3 +67,10 @@ def test_watermarks_do_not_move_the_returns(spark, small_dir):
     votes = tables.section_votes(spark, small_dir).withColumn("arrival_batch", F.col("nr_zona") % 3)
     plan = _plan(with_watermarks(votes, 3600))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tally_shuffles_once_by_place(spark, small_dir):
+    from ballotmap.operators.tally import tally_votes
+
+    (moved,) = _exchanges(tally_votes(tables.section_votes(spark, small_dir), ("cd_municipio",)))
+    assert "place_key" in moved and "sq_candidato" not in moved
