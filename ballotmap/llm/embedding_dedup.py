@@ -99,7 +99,8 @@ def _near_codes(codes: DataFrame, bits: int, cosine: float) -> DataFrame:
     once = F.col("x.meet") == F.least(F.col("x.value").bitwiseXOR(low), F.col("x.value").bitwiseXOR(apart).bitwiseXOR(low))
     same = (F.col("x.t") == F.col("y.t")) & (F.col("x.meet") == F.col("y.meet")) & (F.col("x.length") == F.col("y.length"))
     near = same & (F.col("x.vec_id") < F.col("y.vec_id")) & (F.bit_count(F.col("x.print").bitwiseXOR(F.col("y.print"))) <= radius) & once
-    return x.join(y, near).select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b")).distinct()
+    # The codes are a small table, but each makes hundreds of rows here: too many to broadcast.
+    return x.join(y.hint("merge"), near).select(F.col("x.vec_id").alias("a"), F.col("y.vec_id").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
@@ -112,7 +113,7 @@ def _verified(pairs: DataFrame, vectors: DataFrame, least: float) -> DataFrame:
                 yield batch.select([0, 1]).take(pa.array(rows[cosine >= least]))
 
     side = lambda name, column: vectors.select(F.col("vec_id").alias(name), F.col("embedding").alias(column))
-    return pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two").mapInArrow(close, "a long, b long")
+    return pairs.join(side("a", "one").hint("merge"), "a").join(side("b", "two").hint("merge"), "b").select("a", "b", "one", "two").mapInArrow(close, "a long, b long")
 
 
 def link_vectors(embeddings: DataFrame, least: float = 0.9, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -124,6 +125,8 @@ def link_vectors(embeddings: DataFrame, least: float = 0.9, fit_rows: int = FIT_
     null, zero or hold a null or non-finite component link with nothing, as do rows without vec_id. Rows that repeat a
     vec_id with equal vectors count as further links. Other columns are ignored.
     """
+    # Tables of ids look small enough to be broadcast long after they have outgrown Spark's driver: joins shuffle.
+    shuffled = lambda table: table.hint("merge")
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where("vec_id is not null").where(F.size("embedding") > 0).where(finite & F.exists("embedding", lambda x: x != 0))
@@ -143,10 +146,10 @@ def link_vectors(embeddings: DataFrame, least: float = 0.9, fit_rows: int = FIT_
     learned = {n: (means[n], [learn_rotation(unit - means[n], seed=k) for k in range(-(-bits * tables // n))]) for n, unit in units.items()}
     codes = materialize(_codes(classes.select("vec_id", "embedding"), learned, bits, tables), "codes")
     links = materialize(_verified(_near_codes(codes, bits, cosine), classes, least), "links")
-    copies = usable.join(classes.select(F.col("vec_id").alias("first"), "embedding", "copies"), "embedding").select("vec_id", "first", "copies")
-    others = links.union(links.select("b", "a")).join(classes.select(F.col("vec_id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others"))
+    copies = usable.join(shuffled(classes.select(F.col("vec_id").alias("first"), "embedding", "copies")), "embedding").select("vec_id", "first", "copies")
+    others = links.union(links.select("b", "a")).join(shuffled(classes.select(F.col("vec_id").alias("b"), "copies")), "b").groupBy("a").agg(F.sum("copies").alias("others"))
     groups = connected_components(links.union(copies.where("vec_id != first").select("vec_id", "first")))
-    counted = copies.join(others, F.col("first") == F.col("a"), "left").groupBy("vec_id").agg(F.max(F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n"))
-    found = rows.select("vec_id").join(counted, "vec_id", "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+    counted = copies.join(shuffled(others), F.col("first") == F.col("a"), "left").groupBy("vec_id").agg(F.max(F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n"))
+    found = rows.select("vec_id").join(shuffled(counted), "vec_id", "left").join(shuffled(groups), F.col("vec_id") == F.col("node"), "left")
     own = F.coalesce("component", "vec_id")
     return found.select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"), own.eqNullSafe(F.col("vec_id")).alias("kept"))

@@ -123,3 +123,14 @@ def test_inner_products_agree_with_comparing_every_pair(spark, monkeypatch, bloc
     assert got == products_by_hand(rows, [r for r in rows if r[0] is not None and r[0] % 10 == 0], 5)
     assert top_inner_products(table.where("false"), table.where("false")).count() == 0
     assert top_inner_products(table.where("vec_id < 3"), table.where("vec_id = 1")).count() == 2
+
+
+def test_codes_and_links_are_not_broadcast(spark):
+    from ballotmap.llm.embedding_dedup import _near_codes, _verified
+
+    codes = spark.createDataFrame([(1, 2, 0, [5, 6]), (2, 2, 0, [5, 9])], "vec_id long, length int, print long, values array<long>")
+    pairs = _near_codes(codes, 20, 0.9)
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.1])], "vec_id long, embedding array<float>")
+    found = _verified(pairs, vectors, 0.9)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
