@@ -52,11 +52,11 @@ def test_repeats_are_counted_after_one_shuffle_by_section(spark, small_dir):
     assert "nr_secao" in first and "nr_votavel" not in first and "nr_secao" not in last
 
 
-def test_places_per_candidate_use_sketches_that_grow(spark, small_dir):
+def test_places_per_candidate_shuffle_rows_instead_of_sketches(spark, small_dir):
     from ballotmap.operators.approx import approx_places_per_candidate
 
     plan = _plan(approx_places_per_candidate(tables.section_votes(spark, small_dir)))
-    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+    assert plan.count("Exchange") == 1 and "approx_count_distinct" not in plan.split("Exchange")[1]
 
 
 def test_watermarks_do_not_move_the_returns(spark, small_dir):
