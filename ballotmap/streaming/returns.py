@@ -200,7 +200,7 @@ def keep_latest_returns(
     count, whatever the order of arrival, so a micro-batch that is repeated after a stop changes nothing.
     """
     returns = read_stream(spark, source, schema, max_files_per_trigger).select(*RETURN_KEY, *RETURN_CARRIED)
-    run_batches(returns, lambda batch, _: PartedTable(batch.sparkSession, path, MUNICIPALITY).update(batch, upsert_returns), checkpoint, "latest_returns")
+    run_batches(returns, lambda batch, _: PartedTable(batch.sparkSession, path, MUNICIPALITY).update(batch, upsert_returns, ranged=True), checkpoint, "latest_returns")
     current = PartedTable(spark, path, MUNICIPALITY).read()
     return spark.createDataFrame([], returns.schema) if current is None else current
 

@@ -74,3 +74,20 @@ def test_tally_shuffles_once_by_place(spark, small_dir):
 
     (moved,) = _exchanges(tally_votes(tables.section_votes(spark, small_dir), ("cd_municipio",)))
     assert "place_key" in moved and "sq_candidato" not in moved
+
+
+def test_returns_are_shuffled_among_tasks_by_their_number(spark, small_dir, monkeypatch):
+    from ballotmap import session
+    from ballotmap.operators.returns import latest_returns
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    votes = tables.section_votes(spark, small_dir)
+    (moved,) = _exchanges(latest_returns(votes))
+    assert f", {-(-votes.count() // 100)})" in moved
+
+
+def test_merged_returns_move_once_in_ranges_of_municipalities(spark, small_dir):
+    from ballotmap.operators.returns import upsert_returns
+
+    (moved,) = _exchanges(upsert_returns(None, tables.section_votes(spark, small_dir)))
+    assert "rangepartitioning(cd_municipio" in moved
