@@ -91,3 +91,9 @@ def test_merged_returns_move_once_in_ranges_of_municipalities(spark, small_dir):
 
     (moved,) = _exchanges(upsert_returns(None, tables.section_votes(spark, small_dir)))
     assert "rangepartitioning(cd_municipio" in moved
+
+
+def test_council_seats_leave_place_texts_unread(spark, small_dir):
+    from ballotmap.plans.jobs import council_seats_job
+
+    assert "ds_local_votacao_endereco" not in _plan(council_seats_job(spark, small_dir))
