@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 _BLANK_AFTER_SPACE = re.compile(r"\s ")
-_MARK = "\x01"
+MARK = "\x01"
 _BLANKS = re.compile(r" (?<=\s )")
 _UNUSUAL_LINE_END = re.compile(r"\n(?:\s|(?<=\s\n))")
 
@@ -15,8 +15,8 @@ def pieces(text: str) -> list[str]:
 
     The pieces join to the text, and tokenising them one by one gives the text's tokens.
     """
-    if _MARK not in text and not _BLANK_AFTER_SPACE.search(text):
-        return text.replace(" ", _MARK + " ").split(_MARK)
+    if MARK not in text and not _BLANK_AFTER_SPACE.search(text):
+        return text.replace(" ", MARK + " ").split(MARK)
     parts = text.split(" ")
     out = [parts[0]]
     for part in parts[1:]:
@@ -27,11 +27,17 @@ def pieces(text: str) -> list[str]:
     return out
 
 
+def mark_lines(text: str) -> str | None:
+    """``text`` with a mark at each cut of :func:`line_pieces`, or None if its white space is unusual."""
+    if MARK in text or _UNUSUAL_LINE_END.search(text) or _BLANKS.search(text):
+        return None
+    return text.replace("\n", "\x01\n\x01").replace(" ", "\x01 ")
+
+
 def line_pieces(text: str) -> list[str]:
     """As :func:`pieces`, but line ends without other white space around them are pieces of their own.
 
     Words at the ends of lines are then the same pieces as elsewhere.
     """
-    if _MARK in text or _UNUSUAL_LINE_END.search(text) or _BLANKS.search(text):
-        return pieces(text)
-    return text.replace("\n", "\x01\n\x01").replace(" ", "\x01 ").split(_MARK)
+    marked = mark_lines(text)
+    return pieces(text) if marked is None else marked.split(MARK)

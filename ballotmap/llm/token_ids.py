@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ballotmap.llm.pieces import line_pieces
+from ballotmap.llm.pieces import MARK, line_pieces, mark_lines
 from ballotmap.llm.storage import create_file, open_file
 from ballotmap.session import materialize
 
@@ -41,6 +41,7 @@ JOINED = 64
 SLICE_ROWS, SLICE_CHARS = 4096, 8_000_000
 #: A piece of words in Latin letters, perhaps with full stops, commas and line ends: its pre-tokens are plain.
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?(?:\n[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?)*")
+_WORD_END = r"(\p{L})([!-/:-@\[-`{-~])"
 MANIFEST = "part int, shard int, path string, docs long, ids long, width int"
 _ENCODERS: dict[int, PieceEncoder] = {}
 
@@ -113,6 +114,8 @@ class PieceEncoder:
         before = spec["pre_tokenizer"] or {}
         self.cut = line_pieces if before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not spec["normalizer"] else lambda text: [text]
         sizes = [(i, len(token)) for token, i in spec["model"]["vocab"].items()] + [(t["id"], len(t["content"].encode())) for t in spec["added_tokens"]]
+        special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self.mark = (lambda text: None if special.search(text) else mark_lines(text)) if self.cut is line_pieces else lambda text: None
         self.bytes = np.zeros(max(i for i, _ in sizes) + 1, np.int64)
         for i, size in sizes:
             self.bytes[i] = size
@@ -147,20 +150,35 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        cut = [self.cut(t) for t in texts]
-        found = [list(map(self.known.get, c)) for c in cut]
-        missing = [[k for k, packed in enumerate(f) if packed is None] if None in f else [] for f in found]
-        new = list({c[k] for c, m in zip(cut, missing, strict=True) for k in m})
+        marked = [self.mark(t) for t in texts]
+        odd = [k for k, m in enumerate(marked) if m is None]
+        usual = pa.array([m for m in marked if m is not None], pa.string())
+        # A pre-token of letters ends before punctuation, so words are the same pieces with and without it.
+        usual = pc.split_pattern(pc.replace_substring_regex(usual, _WORD_END, rf"\1{MARK}\2"), MARK)
+        lists = [usual, pa.array([self.cut(texts[k]) for k in odd], pa.list_(pa.string()))]
+        # Each distinct piece is looked up once; the ids of all pieces are then gathered by its number.
+        pieces = pa.concat_arrays([x.flatten() for x in lists]).dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        new = [p for p in distinct if p not in self.known]
         self._learn(new)
-        for c, f, m in zip(cut, found, missing, strict=True):
-            for k in m:
-                f[k] = self.known[c[k]]
+        packed = [self.known[p] for p in distinct]
         if self.held < REMEMBERED_CHARS:
             self.held += sum(map(len, new))
         else:  # what came first, and so is likely to be frequent, stays
             for piece in new:
                 del self.known[piece]
-        return [b"".join(f) for f in found]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.width
+        number = pieces.indices.to_numpy()
+        count = sizes[number]
+        ends = np.cumsum(count)
+        total = int(ends[-1]) if len(ends) else 0
+        place = np.repeat(((np.cumsum(sizes) - sizes)[number] - (ends - count)).astype(np.int32), count)
+        place += np.arange(total, dtype=np.int32)
+        ids = np.frombuffer(b"".join(packed), f"<u{self.width}")[place]
+        lengths = np.concatenate([pc.list_value_length(x).to_numpy(zero_copy_only=False) for x in lists]).astype(np.int64)
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+        found = {k: ids[a:b].tobytes() for k, a, b in zip([k for k, m in enumerate(marked) if m is not None] + odd, bounds, bounds[1:], strict=False)}
+        return [found[k] for k in range(len(texts))]
 
 
 def write_token_ids(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int = 0) -> DataFrame:

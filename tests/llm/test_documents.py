@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from ballotmap.llm.language_id import identify, learn_prototypes, predict_langua
 from ballotmap.llm.ngram_join import linked_groups
 from ballotmap.llm.pieces import pieces
 from ballotmap.llm.token_counts import token_counts
-from ballotmap.llm.token_ids import EliasFano, read_token_ids, write_token_ids
+from ballotmap.llm.token_ids import EliasFano, PieceEncoder, read_token_ids, write_token_ids
 
 DOCS = "doc_id long, text string, shard int, slot string, component long, size string"
 
@@ -180,6 +181,16 @@ def test_document_boundaries_come_back():
         assert [kept[k] for k in range(len(values))] == values.tolist()
 
 
+def test_words_are_encoded_once_with_and_without_punctuation(vocabulary):
+    """Texts made up for the test, with contractions, special tokens and unusual white space."""
+    texts = ["the cat, the cat! a cat", "don't y'all/z a'b c_d é'sx", "w<|endoftext|>x, y", "a  b\n\nc\x01d", "", "x.\ny\n"]
+    with open(vocabulary, encoding="utf-8") as f:
+        encoder = PieceEncoder(f.read())
+    whole = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in encoder.encode(texts)] == whole
+    assert " cat" in encoder.known and " cat," not in encoder.known
+
+
 def test_languages(spark):
     """Two invented languages with letters in common; every fourth document or so is held out."""
     rng = random.Random(6)
