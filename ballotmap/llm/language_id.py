@@ -19,6 +19,8 @@ DIMENSIONS = 1024
 FIT_ROWS = 10_000
 #: A worker remembers the vectors of so many trigrams.
 REMEMBERED = 60_000
+#: A worker holds so many texts at once as Python strings; an Arrow batch may have thousands of long ones.
+HELD_TEXTS = 256
 UNKNOWN = "und"
 _LETTER = np.array([chr(c).isalpha() for c in range(0x110000)])
 
@@ -87,6 +89,12 @@ def _profiles() -> Profiles:
     return _PROFILES[0]
 
 
+def _slices(*columns: pa.Array) -> Iterator[tuple]:
+    """Rows of Arrow columns, of which only a few are Python objects at a time."""
+    for start in range(0, len(columns[0]), HELD_TEXTS):
+        yield from zip(*(c.slice(start, HELD_TEXTS).to_pylist() for c in columns), strict=True)
+
+
 def learn_prototypes(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
     """Languages in order of their names, and a unit prototype for each, from ``labelled`` (text, lang).
 
@@ -102,7 +110,7 @@ def learn_prototypes(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[lis
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for text, lang in _slices(*batch.columns):
                 if (profile := _profiles().profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + profile.astype(np.float64) / (np.linalg.norm(profile) or 1)
         yield pa.record_batch({"lang": pa.array(list(sums), pa.string()), "profile": pa.array(list(sums.values()), pa.list_(pa.float64()))})
@@ -123,20 +131,20 @@ def identify(docs: DataFrame, languages: list[str], prototypes: np.ndarray) -> D
     """
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts):
-        import pandas as pd
-
-        out = []
-        for text in texts:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found, scores = [], []
+        for (text,) in _slices(texts):
             profile = _profiles().profile(text) if languages else None
             if profile is None:
-                out.append((UNKNOWN, 0.0))
+                found.append(UNKNOWN)
+                scores.append(0.0)
                 continue
             cosines = prototypes @ profile / (np.linalg.norm(profile) or 1)
             best = int(np.argmax(cosines))
-            out.append((languages[best], float(min(max(cosines[best], 0.0), 1.0))))
-        return pd.DataFrame(out, columns=["lang_pred", "score"])
+            found.append(languages[best])
+            scores.append(float(min(max(cosines[best], 0.0), 1.0)))
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return docs.select(F.struct(*kept).alias("row"), predict(F.col("text").cast("string")).alias("found")).select("row.*", "found.*")
 

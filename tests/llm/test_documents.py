@@ -191,6 +191,21 @@ def test_words_are_encoded_once_with_and_without_punctuation(vocabulary):
     assert " cat" in encoder.known and " cat," not in encoder.known
 
 
+def test_few_texts_of_a_batch_are_held_at_once():
+    from ballotmap.llm import language_id
+
+    class Column(list):
+        def slice(self, start, length):
+            return Column(self[start : start + length])
+
+        def to_pylist(self):
+            assert len(self) <= language_id.HELD_TEXTS
+            return list(self)
+
+    rows = range(3 * language_id.HELD_TEXTS + 1)
+    assert [r for (r,) in language_id._slices(Column(rows))] == list(rows)
+
+
 def test_languages(spark):
     """Two invented languages with letters in common; every fourth document or so is held out."""
     rng = random.Random(6)
