@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.llm.components import connected_components
 from ballotmap.llm.shingles import mix, shingle_sets
-from ballotmap.session import materialize
+from ballotmap.session import materialize, small_batches
 
 #: So many of the most frequent shingles are ordered by frequency. The table only steers the work.
 FREQUENT = 65_536
@@ -61,8 +61,11 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
         held, size = [], 0
 
         def counted() -> pa.RecordBatch:
-            shingle, n = np.unique(np.concatenate(held), return_counts=True)
-            shingle, n = shingle[n > 1].view(np.int64), n[n > 1]
+            hashes = np.concatenate(held)
+            held.clear()
+            hashes.sort()
+            shingle, n = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+            shingle, n = shingle.view(np.int64), n + 1
             none = pa.nulls(len(n), pa.int64())
             return pa.record_batch([none] * 4 + [pa.array(shingle), pa.array(n)], ["doc_id", "size", "mark_a", "mark_b", "shingle", "n"])
 
@@ -77,7 +80,7 @@ def _survey(docs: DataFrame, width: int) -> DataFrame:
                 size += len(hashes)
                 if size > 8_000_000:
                     yield counted()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield counted()
 
@@ -266,15 +269,16 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    survey = materialize(_survey(docs, width), "survey")
-    rows = survey.where("size is not null").select("doc_id", "size", "mark_a", "mark_b")
-    mark = ["size", "mark_a", "mark_b"]
-    known = rows.where("size > 0 and doc_id is not null")
-    firsts = materialize(known.groupBy(*mark).agg(F.min("doc_id").alias("first")), "firsts")
-    prefixes = _prefixes(docs, *frequent_shingles(survey), width, percent)
-    classes = materialize(prefixes.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "classes")
-    candidates = materialize(_candidates(classes, percent), "candidates")
-    copies = known.join(firsts, mark).where("doc_id != first").select("doc_id", "first")
-    groups = connected_components(_links(candidates, docs, width, percent).union(copies))
+    with small_batches(docs.sparkSession):
+        survey = materialize(_survey(docs, width), "survey")
+        rows = survey.where("size is not null").select("doc_id", "size", "mark_a", "mark_b")
+        mark = ["size", "mark_a", "mark_b"]
+        known = rows.where("size > 0 and doc_id is not null")
+        firsts = materialize(known.groupBy(*mark).agg(F.min("doc_id").alias("first")), "firsts")
+        prefixes = _prefixes(docs, *frequent_shingles(survey), width, percent)
+        classes = materialize(prefixes.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "classes")
+        candidates = materialize(_candidates(classes, percent), "candidates")
+        copies = known.join(firsts, mark).where("doc_id != first").select("doc_id", "first")
+        groups = connected_components(_links(candidates, docs, width, percent).union(copies))
     grouped = rows.select("doc_id", F.col("size").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ballotmap.llm import ngram_join
 from ballotmap.llm.decontaminate import find_benchmark_items, remove_contaminated
 from ballotmap.llm.language_id import identify, learn_prototypes, predict_languages
 from ballotmap.llm.ngram_join import linked_groups
 from ballotmap.llm.pieces import pieces
 from ballotmap.llm.token_counts import token_counts
 from ballotmap.llm.token_ids import EliasFano, PieceEncoder, read_token_ids, write_token_ids
+from ballotmap.session import BATCH_BYTES, materialize
 
 DOCS = "doc_id long, text string, shard int, slot string, component long, size string"
 
@@ -92,6 +94,15 @@ def test_groups_of_odd_rows(spark):
     assert sorted(map(tuple, linked_groups(rows).collect()), key=str) == sorted([(1, 1, 1), (1, 1, 1), (None, 1, None), (3, 1, 3), (2, 1, 1)], key=str)
 
 
+def test_linking_hands_workers_small_batches(spark, monkeypatch):
+    """Blocks of documents are large rows; the session's own limit holds again afterwards."""
+    limits, before = [], spark.conf.get(BATCH_BYTES)
+    monkeypatch.setattr(ngram_join, "materialize", lambda df, name: limits.append(spark.conf.get(BATCH_BYTES)) or materialize(df, name))
+    linked_groups(table(spark, ["a b c d e f g h", "a b c d e f g h", "i j"])).collect()
+    assert set(limits) == {"8m"}
+    assert spark.conf.get(BATCH_BYTES) == before != "8m"
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(8)
     items = [made_up(rng, n) for n in (15, 30, 57)] + [None, "too short", ""]
